@@ -36,6 +36,9 @@ class CampaignPlan:
         tiers: Sequence[int] = AUDIENCE_TIERS,
         neighbors: DataFrame | None = None,
         scoring: ScoringParams = ScoringParams(),
+        *,
+        installed: DataFrame | None = None,
+        audience_tiers: DataFrame | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -45,6 +48,12 @@ class CampaignPlan:
         self.tiers = tuple(sorted(tiers))
         self._neighbors = neighbors
         self.scoring = scoring
+        # Stages given here (e.g. read back from stored tables) replace the
+        # ones that would be computed from the folder's logs.
+        if installed is not None:
+            self.__dict__["installed"] = installed
+        if audience_tiers is not None:
+            self.__dict__["audience_tiers"] = audience_tiers
 
     @cached_property
     def offers(self) -> DataFrame:

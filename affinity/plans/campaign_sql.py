@@ -174,3 +174,12 @@ WHERE install_ts >= TIMESTAMP '2026-11-01 00:00:00' AND install_ts < TIMESTAMP '
 GROUP BY aid, pkg
 """
 )
+
+AUDIENCE_TABLES_SQL = _with(
+    """
+SELECT CAST(20 AS INTEGER) AS tier, user_id FROM audience_20
+UNION ALL SELECT 40, user_id FROM audience_40
+UNION ALL SELECT 100, user_id FROM audience_100
+UNION ALL SELECT 200, user_id FROM audience_200
+"""
+)

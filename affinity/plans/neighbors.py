@@ -51,9 +51,22 @@ class NeighborPlan:
     (see :func:`affinity.sources.bind_usage`).
     """
 
-    def __init__(self, usage: DataFrame, params: ScoringParams = ScoringParams()):
+    def __init__(
+        self,
+        usage: DataFrame | None,
+        params: ScoringParams = ScoringParams(),
+        *,
+        baskets: DataFrame | None = None,
+        popularity: DataFrame | None = None,
+    ):
         self.usage = usage
         self.params = params
+        # Stages given here (e.g. read back from written tables) replace the
+        # ones that would be computed from ``usage``.
+        if baskets is not None:
+            self.__dict__["baskets"] = baskets
+        if popularity is not None:
+            self.__dict__["popularity"] = popularity
 
     @cached_property
     def game(self) -> DataFrame:

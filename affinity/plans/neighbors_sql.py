@@ -117,3 +117,33 @@ ITEM_NEIGHBORS_TOP200_SQL = top_neighbors_sql(200)
 ITEM_NEIGHBORS_NO_SELF_PAIRS_SQL = _with(
     "SELECT item_id, neighbor_id, score, rn FROM neighbors", self_pairs=False
 )
+
+USAGE_SCHEMA_CHECK_SQL = """
+WITH required(name, role) AS (
+  VALUES ('aid', 'text'), ('pkgname', 'text'), ('gp', 'text'), ('uptime', 'time')
+),
+found AS (
+  SELECT column_name,
+         CASE data_type
+           WHEN 'VARCHAR' THEN 'string'
+           WHEN 'BIGINT' THEN 'bigint'
+           WHEN 'INTEGER' THEN 'int'
+           WHEN 'SMALLINT' THEN 'smallint'
+           WHEN 'TINYINT' THEN 'tinyint'
+           WHEN 'DOUBLE' THEN 'double'
+           WHEN 'FLOAT' THEN 'float'
+           WHEN 'BOOLEAN' THEN 'boolean'
+           WHEN 'DATE' THEN 'date'
+           WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+           ELSE lower(data_type)
+         END AS found_type
+  FROM information_schema.columns
+  WHERE table_name = 'app_runs'
+)
+SELECT r.name AS "column", f.found_type,
+       coalesce(CASE r.role
+                  WHEN 'text' THEN f.found_type = 'string'
+                  ELSE f.found_type IN ('tinyint', 'smallint', 'int', 'bigint', 'string')
+                END, false) AS ok
+FROM required r LEFT JOIN found f ON f.column_name = r.name
+"""

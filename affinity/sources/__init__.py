@@ -9,6 +9,8 @@ from affinity.sources.schema import (
 from affinity.sources.sinks import TableExistsError, publish_folder, store_new_tables, write_folder
 from affinity.sources.streams import stream_table
 from affinity.sources.tables import (
+    EVENT_TABLES,
+    RUN_COLUMNS,
     bind_events,
     bind_installs,
     bind_offers,
@@ -21,6 +23,8 @@ from affinity.sources.tables import (
 from affinity.sources.workspace import checkpoint_root, materialize, new_work_dir, unique_name
 
 __all__ = [
+    "EVENT_TABLES",
+    "RUN_COLUMNS",
     "TableExistsError",
     "UsageSchemaError",
     "bind_events",

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared scratch folder.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
+    below the catalog's warehouse, which every executor can also reach.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder every executor can reach) "
-            "before running jobs that cut lineage or keep streaming state"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_affinity_scratch"
     return root.rstrip("/")
 
 
