@@ -40,21 +40,25 @@ def lookback_events(events: DataFrame, as_of: str | datetime, days: int = AD_LOO
     return events.where(in_window("event_ts", as_of, days)).dropDuplicates(["event_type", "event_id"])
 
 
-def event_counts(events: DataFrame) -> DataFrame:
-    """``event_type, item_id, events``: distinct events per type and app.
+# Event types and the count columns of the per-app event tables.
+COUNT_COLUMNS = {"show": "shows", "click": "clicks", "conversion": "conversions"}
 
-    ``events`` must already be de-duplicated. Null apps are dropped; null
-    users count.
+
+def _typed_counts() -> list:
+    return [F.count_if(F.col("event_type") == t).alias(c) for t, c in COUNT_COLUMNS.items()]
+
+
+def item_event_counts(events: DataFrame) -> DataFrame:
+    """``item_id, shows, clicks, conversions``: distinct events per app, all users.
+
+    ``events`` must already be de-duplicated. One aggregate serves every event
+    type, so both rates of an app come from a single pass.
     """
-    return (
-        events.where(F.col("item_id").isNotNull())
-        .groupBy("event_type", "item_id")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
+    return events.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(*_typed_counts())
 
 
 def user_item_counts(events: DataFrame) -> DataFrame:
-    """``event_type, user_id, item_id, events`` for non-null users and apps.
+    """``user_id, item_id, shows, clicks, conversions`` for non-null users and apps.
 
     Pre-aggregating per user and app before any join with an audience means
     a user with millions of events (a placeholder device) reaches that join
@@ -62,8 +66,8 @@ def user_item_counts(events: DataFrame) -> DataFrame:
     """
     return (
         events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-        .groupBy("event_type", "user_id", "item_id")
-        .agg(F.count(F.lit(1)).alias("events"))
+        .groupBy("user_id", "item_id")
+        .agg(*_typed_counts())
     )
 
 

@@ -94,22 +94,33 @@ class CampaignPlan:
     def audience(self, k: int) -> DataFrame:
         return A.audience(self.audience_tiers, k)
 
-    def all_counts(self, types: Sequence[str]) -> DataFrame:
-        """Event counts of all traffic per type and app."""
-        return E.event_counts(self.events(types))
+    def all_counts(self, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+        """``item_id`` and count columns over all traffic."""
+        return E.item_event_counts(self.events(types))
 
-    def tier_counts(self, types: Sequence[str], bounds: Sequence[int] | None = None) -> DataFrame:
-        """Event counts per tier population, type and app."""
+    def tier_counts(self, types: Sequence[str] = EVENT_TYPES, bounds: Sequence[int] | None = None) -> DataFrame:
+        """``population, item_id`` and count columns per audience tier."""
         cells = E.user_item_counts(self.events(types))
         return RT.population_counts(cells, self.audience_tiers, bounds or self.tiers)
 
+    def population_counts(self, populations: Sequence[str], types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+        """Count columns per population (``'all'`` or a tier bound) and app."""
+        parts = []
+        if "all" in populations:
+            parts.append(self.all_counts(types).select(F.lit("all").alias("population"), "*"))
+        tiers = [int(p) for p in populations if p != "all"]
+        if tiers:
+            parts.append(self.tier_counts(types, tiers))
+        counts = parts[0]
+        for part in parts[1:]:
+            counts = counts.unionByName(part)
+        return counts
+
     def item_rates(self, metric: str, population: str | int = "all") -> DataFrame:
         """``item_id, rate`` of one metric within one population."""
-        types = RT.METRICS[metric]
-        if population == "all":
-            return RT.item_rates(self.all_counts(types), metric)
-        counts = self.tier_counts(types, [int(population)]).where(F.col("population") == str(population))
-        return RT.item_rates(counts.drop("population"), metric)
+        counts = self.population_counts([str(population)], RT.METRICS[metric])
+        rates = counts.select("item_id", RT.metric_rate(metric).alias("rate"))
+        return rates.where(F.col("rate").isNotNull())
 
     def offer_rates(self, metric: str, population: str | int = "all") -> DataFrame:
         """``pkg, <metric>`` per offer row with both counts present."""
@@ -118,34 +129,25 @@ class CampaignPlan:
 
     def report(self, populations: Sequence[str] | None = None) -> DataFrame:
         """``population, pkg, metric, rate`` for all traffic and every tier."""
-        wanted = list(populations) if populations is not None else ["all", *map(str, self.tiers)]
-        tiers = [int(p) for p in wanted if p != "all"]
-        parts = []
-        for metric, types in RT.METRICS.items():
-            counts = None
-            if "all" in wanted:
-                counts = self.all_counts(types).select(F.lit("all").alias("population"), "*")
-            if tiers:
-                per_tier = self.tier_counts(types, tiers)
-                counts = per_tier if counts is None else counts.unionByName(per_tier)
-            rates = RT.item_rates(counts, metric, keys=["population"])
-            parts.append(rates.select("population", "item_id", F.lit(metric).alias("metric"), "rate"))
-        rates = parts[0].unionByName(parts[1])
+        wanted = [str(p) for p in populations] if populations is not None else ["all", *map(str, self.tiers)]
+        rates = RT.long_rates(self.population_counts(wanted), keys=["population"])
         return RT.offer_rates(self.offers, rates).select("population", "pkg", "metric", "rate")
 
     def lift(self) -> DataFrame:
         """All-traffic and top-tier rates side by side per offer row."""
-        top = max(self.tiers)
-        base = RT.offer_rates(self.offers, self.item_rates("ctr").withColumnRenamed("rate", "ctr_all"))
-        others = {
-            "ctr_audience": self.item_rates("ctr", top),
-            "cvr_all": self.item_rates("cvr"),
-            "cvr_audience": self.item_rates("cvr", top),
-        }
-        for name, rates in others.items():
-            renamed = rates.select(F.col("item_id").alias("pkg"), F.col("rate").alias(name))
-            base = base.join(renamed, "pkg", "left")
-        return base.select(
+        top = str(max(self.tiers))
+        wide = RT.with_rates(self.population_counts(["all", top]))
+
+        def pick(population: str, metric: str):
+            return F.max(F.when(F.col("population") == population, F.col(metric)))
+
+        per_item = wide.groupBy("item_id").agg(
+            pick("all", "ctr").alias("ctr_all"),
+            pick(top, "ctr").alias("ctr_audience"),
+            pick("all", "cvr").alias("cvr_all"),
+            pick(top, "cvr").alias("cvr_audience"),
+        )
+        return RT.offer_rates(self.offers, per_item.where(F.col("ctr_all").isNotNull())).select(
             "pkg",
             "ctr_all",
             "ctr_audience",
@@ -169,24 +171,24 @@ def merged_installs_query(spark: SparkSession, folder: str) -> DataFrame:
     return CampaignPlan(spark, folder).installed
 
 
-def _counts(spark: SparkSession, folder: str, event_type: str, name: str) -> DataFrame:
-    counts = CampaignPlan(spark, folder).all_counts([event_type])
-    return counts.select("item_id", F.col("events").alias(name))
+def _counts(spark: SparkSession, folder: str, event_type: str) -> DataFrame:
+    name = E.COUNT_COLUMNS[event_type]
+    return CampaignPlan(spark, folder).all_counts([event_type]).select("item_id", name).where(F.col(name) > 0)
 
 
 def impression_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ad impressions per app in the report window."""
-    return _counts(spark, folder, "show", "impressions")
+    return _counts(spark, folder, "show").withColumnRenamed("shows", "impressions")
 
 
 def click_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ad clicks per app in the report window."""
-    return _counts(spark, folder, "click", "clicks")
+    return _counts(spark, folder, "click")
 
 
 def conversion_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ad-driven installs per app in the report window."""
-    return _counts(spark, folder, "conversion", "conversions")
+    return _counts(spark, folder, "conversion")
 
 
 def offer_ctr_query(spark: SparkSession, folder: str) -> DataFrame:

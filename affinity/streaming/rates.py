@@ -56,17 +56,15 @@ def event_stream(
 
 
 def rate_counts(events: DataFrame) -> DataFrame:
-    """Streaming ``event_type, item_id, events`` counts."""
-    return events.where(F.col("item_id").isNotNull()).groupBy("event_type", "item_id").agg(
-        F.count(F.lit(1)).alias("events")
-    )
+    """Streaming ``item_id, shows, clicks, conversions`` counts."""
+    return E.item_event_counts(events)
 
 
 def offer_rate_builder(offers: DataFrame, metric: str):
     """Turn one batch of current counts into ``pkg, <metric>`` rows."""
 
     def build(counts: DataFrame) -> DataFrame:
-        rates = RT.item_rates(counts, metric).withColumnRenamed("rate", metric)
+        rates = counts.select("item_id", RT.metric_rate(metric).alias(metric)).where(F.col(metric).isNotNull())
         return RT.offer_rates(offers, rates)
 
     return build
