@@ -1,6 +1,6 @@
 """Batch jobs of the offline campaign report.
 
-    spark-submit -m affinity.jobs.campaign_report <tables-folder> <neighbors-output> [report-date]
+    spark-submit --py-files affinity.zip affinity/jobs/campaign_report.py <tables-folder> <neighbors-output> [report-date]
 
 The chain is: score and write the neighbour folder, publish it as a catalog
 table, merge 30 days of installs, store the four audience tables (reading

@@ -1,6 +1,6 @@
 """Daily job: keep the merged install table current.
 
-    spark-submit -m affinity.jobs.install_history <installs-path> <state-root> <day> [report-date]
+    spark-submit --py-files affinity.zip affinity/jobs/install_history.py <installs-path> <state-root> <day> [report-date]
 
 The state is a folder of versions, ``<state-root>/day=YYYY-MM-DD``, each the
 whole merged table (``user_id, item_id, last_install_ts``) after applying the

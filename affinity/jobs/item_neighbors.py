@@ -1,6 +1,6 @@
 """Batch job: usage files in, a folder of all ranked neighbours out.
 
-    spark-submit -m affinity.jobs.item_neighbors <input-path> <output-path>
+    spark-submit --py-files affinity.zip affinity/jobs/item_neighbors.py <input-path> <output-path>
 
 The input is read with its stored schema; only ``aid, pkgname, uptime, gp``
 are used. The schema is validated before any work. Baskets and popularity

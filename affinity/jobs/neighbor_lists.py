@@ -1,6 +1,6 @@
 """Batch job: the same neighbours, ranked through per-app lists.
 
-    spark-submit -m affinity.jobs.neighbor_lists <input-path> <output-path>
+    spark-submit --py-files affinity.zip affinity/jobs/neighbor_lists.py <input-path> <output-path>
 
 The input is read once: its game rows (three columns) are written to the
 checkpoint folder and both the pairs and the popularity read that table.
