@@ -16,6 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from affinity.operators import approx as AP
 from affinity.operators import pairs as P
 from affinity.operators import ranking as R
 from affinity.operators import usage as U
@@ -27,6 +28,10 @@ from affinity.params import (
     POPULARITY_MAX_EVENTS,
     SCORE_DIGITS,
 )
+
+# Sampling strength of the approximate ranking: pairs with
+# sqrt(N(a) N(b)) <= APPROX_GAMMA are kept whole.
+APPROX_GAMMA = 200.0
 from affinity.sources import read_table, read_usage, usage_schema_check
 
 
@@ -127,6 +132,12 @@ class NeighborPlan:
         """Each item's ranked neighbours as one nested row."""
         return R.neighbor_lists(self.edges, self.params.score_digits)
 
+    def approx_neighbors(self, top_k: int | None = 20, gamma: float = APPROX_GAMMA, seed: int = 17) -> DataFrame:
+        """Ranked neighbours from importance-sampled pair occurrences."""
+        baskets = AP.baskets_with_popularity(self.eligible_usage, self.popularity)
+        scores = AP.sampled_pair_scores(baskets, gamma, seed, self.params.self_pairs)
+        return R.rank_neighbors(P.symmetric_scores(scores), self.params.score_digits, top_k)
+
 
 def item_neighbors(usage: DataFrame, top_k: int | None = None, **params) -> DataFrame:
     """``item_id, neighbor_id, score, rn`` from a usage DataFrame."""
@@ -235,6 +246,11 @@ def item_neighbors_no_self_pairs_query(spark: SparkSession, folder: str) -> Data
     return _plan(spark, folder, self_pairs=False).neighbors()
 
 
+def approx_item_neighbors_top20_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 20 closest games to each game, from sampled pair occurrences."""
+    return _plan(spark, folder).approx_neighbors(top_k=20)
+
+
 def usage_schema_check_query(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the usage table has the columns and types the scoring needs."""
     return usage_schema_check(spark, read_table(spark, folder, "app_runs"))
