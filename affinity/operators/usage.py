@@ -68,16 +68,25 @@ def heavy_users(activity: DataFrame, max_events: int = POPULARITY_MAX_EVENTS) ->
     return activity.where(_user().isNotNull() & (F.col("n") > max_events))
 
 
-def hot_users(activity: DataFrame, floor: int, share: float = HOT_USER_SHARE) -> DataFrame:
-    """Users with more than ``max(floor, share * all rows)`` game rows.
+def known_activity(game: DataFrame) -> DataFrame:
+    """:func:`user_activity` of the non-null users only.
+
+    Every join with activity uses this one form, so the plans are identical
+    and Spark computes and shuffles the aggregate once.
+    """
+    return user_activity(game).where(_user().isNotNull())
+
+
+def hot_users(game: DataFrame, floor: int, share: float = HOT_USER_SHARE) -> DataFrame:
+    """Users with more than ``max(floor, share * all game rows)`` game rows.
 
     At most ``1 / share`` users can pass that bound, whatever the data size,
-    so the result is safe to broadcast. The total is a scalar subquery over
-    the same activity aggregate, not a driver-side collect.
+    so the result is safe to broadcast. The total is a scalar subquery (a
+    count of the game rows), not a driver-side collect.
     """
-    total = activity.agg(F.sum("n").alias("rows")).scalar()
+    total = game.agg(F.count(F.lit(1)).alias("rows")).scalar()
     bound = F.greatest(F.lit(float(floor)), total.cast("double") * F.lit(share))
-    return activity.where(_user().isNotNull() & (F.col("n") > bound)).select("user_id")
+    return known_activity(game).where(F.col("n") > bound).select("user_id")
 
 
 def _rated_floor(max_events: int, popularity_max_events: int) -> int:
@@ -91,10 +100,9 @@ def rated_rows(game: DataFrame, floor: int, share: float = HOT_USER_SHARE) -> Da
     shuffle; ``floor`` must be at least both thresholds, so those users are
     neither eligible nor counted in popularity.
     """
-    activity = user_activity(game)
     known = game.where(_user().isNotNull())
-    cool = known.join(F.broadcast(hot_users(activity, floor, share)), "user_id", "left_anti")
-    return cool.join(activity.where(_user().isNotNull()), "user_id")
+    cool = known.join(F.broadcast(hot_users(game, floor, share)), "user_id", "left_anti")
+    return cool.join(known_activity(game), "user_id")
 
 
 def eligible_usage(

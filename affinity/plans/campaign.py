@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from affinity.operators import audience as A
 from affinity.operators import events as E
 from affinity.operators import rates as RT
+from affinity.operators import skew as SK
 from affinity.params import AD_LOOKBACK_DAYS, AUDIENCE_TIERS, INSTALL_LOOKBACK_DAYS, REPORT_DATE
 from affinity.plans.neighbors import NeighborPlan, ScoringParams
 from affinity.sources import bind_installs, bind_offers, read_events, read_table, read_usage
@@ -248,7 +249,7 @@ def audience_events_query(spark: SparkSession, folder: str) -> DataFrame:
     """Report-window ad events of the top-200 audience's members."""
     plan = CampaignPlan(spark, folder)
     members = plan.audience(200).where(F.col("user_id").isNotNull())
-    return plan.events().join(members, "user_id", "left_semi").select(
+    return SK.semi_join_balanced(plan.events(), members, "user_id").select(
         "event_type", "event_id", "user_id", "item_id", "event_ts"
     )
 

@@ -41,7 +41,9 @@ def event_stream(
     """Distinct in-window events of ``types`` as one stream.
 
     With ``audience`` (a static ``user_id`` table), only its members' events
-    are kept; a null user never matches.
+    are kept; a null user never matches. For rates within an audience prefer
+    :func:`audience_rate_builder` over per-user counts, which meets the
+    audience after pre-aggregation.
     """
     streams = [
         bind_events(stream_table(spark, folder, EVENT_TABLES[t][0], max_files_per_trigger), t) for t in types
@@ -88,13 +90,33 @@ def offer_rate_stream(
     return start_publishing(rate_counts(events), offer_rate_builder(offers, metric), published, checkpoint, once=once)
 
 
+def audience_rate_builder(offers: DataFrame, audience: DataFrame, metric: str):
+    """Turn one batch of per-(user, app) counts into audience ``pkg, <metric>`` rows.
+
+    The stream keeps counts per user and app, so the join with the audience
+    meets a very active user as one row per app, not as all their events.
+    """
+    members = audience.where(F.col("user_id").isNotNull()).select("user_id")
+    columns = list(E.COUNT_COLUMNS.values())
+
+    def build(cells: DataFrame) -> DataFrame:
+        counts = cells.join(members, "user_id", "left_semi").groupBy("item_id").agg(
+            *[F.sum(c).alias(c) for c in columns]
+        )
+        return offer_rate_builder(offers, metric)(counts)
+
+    return build
+
+
 def _run(spark: SparkSession, folder: str, metric: str, purpose: str, audience: DataFrame | None = None) -> DataFrame:
     work = new_work_dir(spark, purpose)
     offers = bind_offers(read_table(spark, folder, "ad_offers"))
-    events = event_stream(spark, folder, RT.METRICS[metric], audience=audience)
-    return run_once(
-        spark, rate_counts(events), offer_rate_builder(offers, metric), f"{work}/published", f"{work}/checkpoint"
-    )
+    events = event_stream(spark, folder, RT.METRICS[metric])
+    if audience is None:
+        state, build = rate_counts(events), offer_rate_builder(offers, metric)
+    else:
+        state, build = E.user_item_counts(events), audience_rate_builder(offers, audience, metric)
+    return run_once(spark, state, build, f"{work}/published", f"{work}/checkpoint")
 
 
 def streaming_offer_ctr_query(spark: SparkSession, folder: str) -> DataFrame:

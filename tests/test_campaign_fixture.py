@@ -117,3 +117,14 @@ def test_repeated_offer_repeats_report_rows_not_audiences(spark):
     xs = [r for r in plan.offer_rates("ctr").collect() if r["pkg"] == "X"]
     assert len(xs) == 2
     assert plan.lift().where(F.col("pkg") == "X").count() == 2
+
+
+def test_an_audience_of_everyone_gives_the_all_traffic_rates(spark, campaign):
+    users = {u for u, _ in SHOWS + CLICKS + CONVERSIONS}
+    everyone = spark.createDataFrame([(u, 20) for u in users], "user_id string, tier int")
+    plan = CampaignPlan(spark, campaign.folder, neighbors=campaign.neighbors, audience_tiers=everyone)
+    rows = {(r["population"], r["pkg"], r["metric"]): r["rate"] for r in plan.report(["all", "200"]).collect()}
+    for (population, pkg, metric), value in rows.items():
+        if population == "all":
+            assert rows[("200", pkg, metric)] == value
+    assert len(rows) == 2 * sum(1 for key in rows if key[0] == "all")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,4 +123,11 @@ def test_install_merge_expires_old_pairs(spark):
     got = {(r["user_id"], r["item_id"]): r["last_install_ts"] for r in merged.collect()}
     assert got == {("u1", "B"): datetime(2026, 11, 20), ("u2", "C"): datetime(2026, 11, 30)}
     assert merged.where(F.col("item_id").isNull()).count() == 0
-    assert date(2026, 12, 1) > date(2026, 11, 30)
+
+
+def test_orc_input_and_output_round_trip(spark, sf0001):
+    folder = scratch()
+    read_table(spark, sf0001, "app_runs").write.orc(f"{folder}/runs_orc")
+    written, _ = item_neighbors.run(spark, f"{folder}/runs_orc", f"{folder}/out_orc", fmt="orc", out_fmt="orc")
+    assert_same_rows(written.toPandas(), N.item_neighbors_query(spark, sf0001).toPandas())
+    assert spark.read.orc(f"{folder}/out_orc").count() == written.count()
