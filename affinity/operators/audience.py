@@ -19,6 +19,21 @@ from pyspark.sql import functions as F
 from affinity.params import AUDIENCE_TIERS, BROADCAST_ROW_LIMIT
 
 
+def offered_apps(offers: DataFrame) -> DataFrame:
+    """``item_id``: each advertised app once."""
+    return offers.select(F.col("pkg").alias("item_id")).distinct()
+
+
+def offer_edges(edges: DataFrame, offers: DataFrame) -> DataFrame:
+    """Neighbour edges of advertised apps only.
+
+    Ranks are numbered within each app, so ranking these edges gives the
+    offered apps exactly the ranks of the full ranking, while the window
+    sorts only offers x catalogue edges instead of all of them.
+    """
+    return edges.join(offered_apps(offers), "item_id", "left_semi")
+
+
 def offer_neighbors(offers: DataFrame, neighbors: DataFrame) -> DataFrame:
     """``pkg, neighbor_id, score, rn``: ranked neighbours of every offer row."""
     return offers.join(neighbors, offers["pkg"] == neighbors["item_id"]).select("pkg", "neighbor_id", "score", "rn")
@@ -29,10 +44,9 @@ def target_items(offers: DataFrame, neighbors: DataFrame, max_rank: int) -> Data
 
     At most ``max_rank`` rows per distinct offered app.
     """
-    offered = offers.select(F.col("pkg").alias("item_id")).distinct()
     return (
         neighbors.where(F.col("rn") <= max_rank)
-        .join(offered, "item_id", "left_semi")
+        .join(offered_apps(offers), "item_id", "left_semi")
         .groupBy("neighbor_id")
         .agg(F.min("rn").alias("best_rn"))
     )
@@ -62,8 +76,8 @@ def member_ranks(
     """
     max_rank = max(bounds)
     targets = target_items(offers, neighbors, max_rank)
-    offered_apps = offers.select("pkg").distinct().count()
-    if offered_apps * max_rank <= broadcast_limit:
+    offered_count = offers.select("pkg").distinct().count()
+    if offered_count * max_rank <= broadcast_limit:
         targets = F.broadcast(targets)
     return installed.join(targets, installed["item_id"] == targets["neighbor_id"]).select("user_id", "best_rn")
 

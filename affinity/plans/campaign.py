@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from affinity.operators import audience as A
 from affinity.operators import events as E
+from affinity.operators import ranking as R
 from affinity.operators import rates as RT
 from affinity.operators import skew as SK
 from affinity.params import AD_LOOKBACK_DAYS, AUDIENCE_TIERS, INSTALL_LOOKBACK_DAYS, REPORT_DATE
@@ -66,10 +67,19 @@ class CampaignPlan:
 
     @cached_property
     def neighbors(self) -> DataFrame:
-        """Neighbours ranked up to the widest tier (ranks taken over all)."""
+        """Offered apps' neighbours ranked up to the widest tier.
+
+        Only the offered apps' edges are ranked (ranks are per app, so they
+        equal those of the full ranking).
+        """
         if self._neighbors is not None:
             return self._neighbors
-        return self.ranking.neighbors(top_k=max(self.tiers))
+        return self.offer_ranking(top_k=max(self.tiers))
+
+    def offer_ranking(self, top_k: int | None = None) -> DataFrame:
+        """Ranked neighbours of the offered apps, from their edges alone."""
+        edges = A.offer_edges(self.ranking.edges, self.offers)
+        return R.rank_neighbors(edges, self.scoring.score_digits, top_k)
 
     def events(self, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
         """Distinct ad events of ``types`` in the report window."""
@@ -205,7 +215,7 @@ def offer_cvr_query(spark: SparkSession, folder: str) -> DataFrame:
 def offer_neighbors_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked neighbours (all ranks) of every offer row."""
     plan = CampaignPlan(spark, folder)
-    return A.offer_neighbors(plan.offers, plan.ranking.neighbors())
+    return A.offer_neighbors(plan.offers, plan.offer_ranking())
 
 
 def audience_20_query(spark: SparkSession, folder: str) -> DataFrame:
