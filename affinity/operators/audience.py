@@ -24,14 +24,34 @@ def offered_apps(offers: DataFrame) -> DataFrame:
     return offers.select(F.col("pkg").alias("item_id")).distinct()
 
 
-def offer_edges(edges: DataFrame, offers: DataFrame) -> DataFrame:
-    """Neighbour edges of advertised apps only.
+def offers_are_small(offers: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether the distinct offered apps fit the broadcast limit.
 
-    Ranks are numbered within each app, so ranking these edges gives the
-    offered apps exactly the ranks of the full ranking, while the window
-    sorts only offers x catalogue edges instead of all of them.
+    The count runs on the small offers table only.
     """
-    return edges.join(offered_apps(offers), "item_id", "left_semi")
+    return offers.select("pkg").distinct().count() <= broadcast_limit
+
+
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
+def occurrences_touching(occurrences: DataFrame, apps: DataFrame, small: bool = True) -> DataFrame:
+    """Pair occurrences with at least one end in ``apps`` (``item_id``).
+
+    Applied before pairs are summed, this keeps only what the rankings of
+    those apps need, so the pair shuffle carries only their pairs. With
+    ``small``, ``apps`` is broadcast and both tests are map-side lookups.
+    """
+    left = _maybe_broadcast(apps.select(F.col("item_id").alias("item_a"), F.lit(True).alias("_a")), small)
+    right = _maybe_broadcast(apps.select(F.col("item_id").alias("item_b"), F.lit(True).alias("_b")), small)
+    flagged = occurrences.join(left, "item_a", "left").join(right, "item_b", "left")
+    return flagged.where(F.col("_a").isNotNull() | F.col("_b").isNotNull()).drop("_a", "_b")
+
+
+def edges_of(edges: DataFrame, apps: DataFrame, small: bool = True) -> DataFrame:
+    """Edges whose ``item_id`` is in ``apps``, broadcast-matched when ``small``."""
+    return edges.join(_maybe_broadcast(apps, small), "item_id", "left_semi")
 
 
 def offer_neighbors(offers: DataFrame, neighbors: DataFrame) -> DataFrame:

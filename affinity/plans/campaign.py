@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from affinity.operators import audience as A
 from affinity.operators import events as E
+from affinity.functions import pair_contribution
+from affinity.operators import pairs as P
 from affinity.operators import ranking as R
 from affinity.operators import rates as RT
 from affinity.operators import skew as SK
@@ -77,8 +79,22 @@ class CampaignPlan:
         return self.offer_ranking(top_k=max(self.tiers))
 
     def offer_ranking(self, top_k: int | None = None) -> DataFrame:
-        """Ranked neighbours of the offered apps, from their edges alone."""
-        edges = A.offer_edges(self.ranking.edges, self.offers)
+        """Ranked neighbours of the offered apps.
+
+        Only pair occurrences touching an offered app are summed, and only
+        the offered apps' edges are ranked; both cuts keep the offered apps'
+        weights, scores and ranks exactly as in the full ranking.
+        """
+        ranking = self.ranking
+        offered, small = A.offered_apps(self.offers), A.offers_are_small(self.offers)
+        occurrences = A.occurrences_touching(
+            P.pair_occurrences(ranking.baskets, self.scoring.self_pairs), offered, small
+        )
+        contributions = occurrences.select(
+            "user_id", "item_a", "item_b", pair_contribution("m", "t_a", "t_b").alias("weight")
+        )
+        scores = P.pair_scores(P.pair_weights(contributions), ranking.popularity)
+        edges = A.edges_of(P.symmetric_scores(scores), offered, small)
         return R.rank_neighbors(edges, self.scoring.score_digits, top_k)
 
     def events(self, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
