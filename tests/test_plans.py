@@ -48,3 +48,18 @@ def test_hot_users_are_split_off_through_a_broadcast(neighbors_plan):
 def test_event_window_reaches_the_scan(spark, sf0001, capsys):
     text = plan_text(C.offer_ctr_query(spark, sf0001), capsys)
     assert "GreaterThanOrEqual(show_ts" in text and "LessThan(show_ts" in text
+
+
+def test_offer_ranking_filters_pairs_map_side_without_auto_broadcast(spark, sf0001, capsys):
+    from affinity.plans.campaign import CampaignPlan
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(CampaignPlan(spark, sf0001).offer_ranking(200), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    joins = [line for line in text.splitlines() if "BroadcastHashJoin" in line]
+    assert any("LeftOuter" in line for line in joins)
+    assert any("LeftSemi" in line for line in joins)
+    assert any("LeftAnti" in line for line in joins)
