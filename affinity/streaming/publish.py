@@ -65,3 +65,37 @@ def run_once(
     query = start_publishing(result, build, published, checkpoint, once=True)
     query.awaitTermination()
     return latest_version(spark, published)
+
+
+def start_changelog(
+    result: DataFrame,
+    published: str,
+    checkpoint: str,
+    once: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a stream that publishes only the rows each micro-batch changed.
+
+    ``result`` is a streaming aggregate run in update mode: a trigger writes
+    just the keys whose values changed, as one version, so its cost follows
+    the new input rather than the whole state. :func:`current_changelog`
+    reads the latest value of every key.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_version(batch, published, batch_id)
+
+    writer = result.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    if once:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def current_changelog(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Each key's row from the newest version that holds it."""
+    versions = spark.read.parquet(root)
+    values = [c for c in versions.columns if c not in (*keys, "version")]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -12,9 +12,11 @@ restarted stream resumes without counting a row twice:
   count, from which each batch re-ranks with the batch plan, so a user
   crossing an eligibility bound changes their earlier contributions.
 
-Each micro-batch republishes the whole result as a new version (complete
-output mode): simple and exact, at the price of recomputing the ranking from
-the aggregated state on every trigger.
+Activity is published as a changelog (update mode: a trigger writes only the
+users whose count changed). Popularity and neighbours need the whole state to
+apply the thresholds, so each micro-batch republishes them as a new version
+(complete output mode): exact, at the price of recomputing them from the
+aggregated state on every trigger.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from affinity.operators import usage as U
 from affinity.params import GAME_CATEGORY_PREFIX, POPULARITY_MAX_EVENTS
 from affinity.plans.neighbors import NeighborPlan, ScoringParams
 from affinity.sources import bind_usage, new_work_dir, stream_table
-from affinity.streaming.publish import run_once
+from affinity.streaming.publish import current_changelog, run_once, start_changelog
 
 
 def game_stream(
@@ -83,8 +85,15 @@ def _run(spark: SparkSession, state: DataFrame, build, purpose: str) -> DataFram
 
 
 def streaming_user_activity_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-user activity after streaming every usage row."""
-    return _run(spark, activity_state(game_stream(spark, folder)), lambda batch: batch, "stream-activity")
+    """Per-user activity after streaming every usage row.
+
+    Published as a changelog: each trigger writes only the users whose count
+    changed, and the current table takes each user's newest count.
+    """
+    work = new_work_dir(spark, "stream-activity")
+    stream = activity_state(game_stream(spark, folder))
+    start_changelog(stream, f"{work}/published", f"{work}/checkpoint").awaitTermination()
+    return current_changelog(spark, f"{work}/published", ["user_id"])
 
 
 def streaming_item_popularity_query(spark: SparkSession, folder: str) -> DataFrame:

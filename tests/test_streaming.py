@@ -10,7 +10,7 @@ from affinity.plans import neighbors as N
 from affinity.sources import read_table
 from affinity.streaming import rates as SR
 from affinity.streaming import usage as SU
-from affinity.streaming.publish import latest_version, start_publishing
+from affinity.streaming.publish import current_changelog, latest_version, start_changelog, start_publishing
 from tests.support import assert_same_rows
 
 PARTS = 3
@@ -57,8 +57,14 @@ def test_offer_ctr_resumes_without_double_counting(spark, sf001):
 def test_usage_streams_end_at_the_batch_results(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     split_table(spark, sf0001, "app_runs", folder)
+    work = tempfile.mkdtemp(prefix="stream-work-", dir="/tmp")
+    activity = SU.activity_state(SU.game_stream(spark, folder, max_files_per_trigger=1))
+    query = start_changelog(activity, f"{work}/published", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 2
+    current = current_changelog(spark, f"{work}/published", ["user_id"])
+    assert_same_rows(current.toPandas(), N.user_activity_query(spark, sf0001).toPandas())
     cases = [
-        (SU.activity_state, lambda b: b, N.user_activity_query),
         (SU.popularity_state, SU.popularity_from_cells, N.item_popularity_query),
         (SU.rows_state, SU.neighbors_from_rows, N.item_neighbors_query),
     ]
