@@ -138,3 +138,10 @@ def test_neighbor_lists_explode_to_the_ranking(spark):
     exploded = explode_neighbor_lists(plan.neighbor_lists())
     got = sorted(tuple(r) for r in exploded.select("item_id", "neighbor_id", F.round("score", 6), "rn").collect())
     assert got == ranked(plan)
+
+
+def test_category_pattern_gives_the_same_ranking_as_the_prefix(spark):
+    rows = [("u1", "A", 0), ("u1", "B", 2, "game_y"), ("u1", "C", 1, "games_x"), ("u2", "A", 3), ("u2", "C", 3)]
+    by_prefix = ranked(NeighborPlan(usage(spark, rows)))
+    by_pattern = ranked(NeighborPlan(usage(spark, rows), ScoringParams(category_pattern="^game_")))
+    assert by_prefix == by_pattern
