@@ -131,3 +131,15 @@ def test_orc_input_and_output_round_trip(spark, sf0001):
     written, _ = item_neighbors.run(spark, f"{folder}/runs_orc", f"{folder}/out_orc", fmt="orc", out_fmt="orc")
     assert_same_rows(written.toPandas(), N.item_neighbors_query(spark, sf0001).toPandas())
     assert spark.read.orc(f"{folder}/out_orc").count() == written.count()
+
+
+def test_storing_writes_nothing_when_one_table_exists(spark):
+    from affinity.sources import store_new_tables
+
+    prefix = unique_name("tiers")
+    spark.createDataFrame([("u1",)], "user_id string").write.saveAsTable(f"{prefix}_40")
+    tables = {f"{prefix}_{k}": spark.createDataFrame([("u2",)], "user_id string") for k in (20, 40, 100, 200)}
+    with pytest.raises(TableExistsError):
+        store_new_tables(spark, tables, location=f"{scratch()}/tables")
+    assert not any(spark.catalog.tableExists(f"{prefix}_{k}") for k in (20, 100, 200))
+    assert [r["user_id"] for r in spark.table(f"{prefix}_40").collect()] == ["u1"]
