@@ -142,9 +142,12 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
 
 @F.pandas_udf(StringType())
 def _without(texts: pd.Series, passages: pd.Series) -> pd.Series:
-    """Each text without its passages, sorted ``(start, size)`` pairs in bytes."""
+    """Each text without its passages, sorted ``(start, size)`` pairs in bytes; null stays null."""
     out = []
     for text, cuts in zip(texts, passages):
+        if text is None:
+            out.append(None)
+            continue
         data, kept, at = text.encode("utf-8", "replace"), [], 0
         for cut in cuts:
             kept.append(data[at : cut["start"]].rstrip(b" "))
@@ -163,14 +166,14 @@ def drop_repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS)
         F.sort_array(F.collect_list(F.struct("start", "size"))).alias("passages")
     )
     packed = packed_rows(docs).join(passages, ["id_key", "text_key"], "left")
-    cut = packed.where("passages is not null").withColumn("left_text", _without(F.col("row.text"), F.col("passages")))
-    whole = packed.where("passages is null").select("row.*")
-    columns = []
-    for name in docs.columns:
-        if name == "text":
-            columns.append(F.col("left_text").alias("text"))
-        elif name == "n_chars":
-            columns.append(F.length("left_text").cast(docs.schema["n_chars"].dataType).alias("n_chars"))
-        else:
-            columns.append(F.col(f"row.`{name}`").alias(name))
-    return whole.unionByName(cut.where("left_text <> ''").select(*columns))
+    # Only texts that lose something are sent to Python.
+    is_cut = F.col("passages").isNotNull()
+    packed = packed.withColumn("left_text", _without(F.when(is_cut, F.col("row.text")), F.col("passages")))
+    new = {"text": F.col("left_text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("left_text").cast(docs.schema["n_chars"].dataType)
+    columns = [
+        F.when(is_cut, new[name]).otherwise(F.col(f"row.`{name}`")).alias(name) if name in new else F.col(f"row.`{name}`")
+        for name in docs.columns
+    ]
+    return packed.where(~is_cut | (F.col("left_text") != "")).select(*columns)
