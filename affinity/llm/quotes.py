@@ -54,7 +54,7 @@ def _parsed(text: Column) -> Column:
             own, passages = parse_quotes(text)
             quotes = [{"level": level, "hash": passage_hash(passage)} for level, passage in passages]
             rows.append((own, passage_hash(own) if own else None, quotes))
-        return pd.DataFrame(rows, columns=["own", "own_hash", "quotes"])
+        return pd.DataFrame(rows, columns=["own", "own_hash", "quotes"], dtype="object")
 
     return parse(text)
 

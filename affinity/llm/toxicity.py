@@ -30,7 +30,8 @@ TOXIC_SCORE = 0.5
 # Rows of either class that the lexicon is learned from, at most.
 TEACHING_ROWS = 5_000
 LEAST_EVIDENCE = 12.0
-STEM_LENGTHS = (4, 5, 6)
+LEAST_RATIO = 20
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A term this long may be misspelled by one edit.
 MISSPELLED_LENGTH = 5
 WINDOW_WORDS = 6
@@ -108,7 +109,7 @@ class TermMatcher:
         return following
 
     def match(self, word: str) -> float:
-        """1 for a term or an opened stem, 0.6 for a misspelled term, else 0."""
+        """1 for a term or an opened stem, 0.5 for a misspelled term, else 0."""
         number = self.start
         for character in word:
             following = self.steps[number].get(character)
@@ -119,7 +120,7 @@ class TermMatcher:
         for node, spent in self.states[number]:
             if spent <= self.edits.get(node, -1) or (node in self.open and not spent):
                 best = min(best, spent)
-        return (1.0, 0.0 if word in self.harmless else 0.6, 0.0)[best]
+        return (1.0, 0.0 if word in self.harmless else 0.5, 0.0)[best]
 
 
 def context_score(words: list[str], hits: dict[str, float]) -> float:
@@ -193,15 +194,21 @@ def _word_counts(rows: DataFrame, candidates: frozenset[str] | None = None) -> D
                     before = sum(map(ord, word)) % 62
                 for term in seen:
                     texts[term] += 1
-        yield pd.DataFrame({"term": list(texts), "texts": list(texts.values()), "contexts": [contexts[t] for t in texts]})
+        if texts:
+            terms = pd.Series(list(texts), dtype="object")
+            yield pd.DataFrame({"term": terms, "texts": texts.values(), "contexts": [contexts[t] for t in texts]})
 
     counts = rows.select("text").mapInPandas(count, "term string, texts long, contexts long")
     return counts.where("term <> ''").groupBy("term").agg(F.sum("texts").alias("texts"), F.bit_or("contexts").alias("contexts"))
 
 
 def _evidence(seen: int, expected: float) -> float:
-    """Minus the log of a bound on the chance to see so many where ``expected`` are usual."""
-    return seen * math.log(seen / expected) - seen + expected if seen > expected else 0.0
+    """Minus the log of a bound on the chance to see so many where ``expected`` are usual.
+
+    0 below ``LEAST_RATIO`` times the expected number: in many texts even a
+    slight imbalance of a common word is no chance, but it is no sign either.
+    """
+    return seen * math.log(seen / expected) - seen + expected if seen >= LEAST_RATIO * expected else 0.0
 
 
 def learn_lexicon(rows: DataFrame) -> Lexicon:
@@ -231,7 +238,7 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
             continue
         # Of stems that cover the same texts, the longest is the safest.
         stems.append([s for s in found_stems if s.startswith(stem) and support[s + "*"] >= 0.9 * most][-1])
-    lexicon = Lexicon(tuple(sorted(w for w in words if not w.startswith(tuple(stems)))), tuple(sorted(stems)))
+    lexicon = Lexicon(tuple(sorted(w for w in words if not w.startswith(tuple(stems)))), tuple(sorted(set(stems))))
     return Lexicon(lexicon.terms, lexicon.stems, frozenset(_lookalikes(other, lexicon)))
 
 
@@ -245,7 +252,8 @@ def _lookalikes(rows: DataFrame, lexicon: Lexicon) -> list[str]:
                 words = set((text or "").lower().split()).difference(seen)
                 alike.update(word for word in map(bare, words) if 0 < matcher.match(word) < 1)
                 seen |= words
-        yield pd.DataFrame({"word": sorted(alike)})
+        if alike:
+            yield pd.DataFrame({"word": pd.Series(sorted(alike), dtype="object")})
 
     return [row.word for row in rows.select("text").mapInPandas(find, "word string").distinct().collect()]
 
