@@ -33,11 +33,11 @@ def in_window(ts: Column | str, as_of: str | datetime, days: int) -> Column:
 def lookback_events(events: DataFrame, as_of: str | datetime, days: int = AD_LOOKBACK_DAYS) -> DataFrame:
     """One row per distinct ``(event_type, event_id)`` with its time in the window.
 
-    Repeated deliveries of an id are identical rows, so any copy stands for
-    the event. The de-duplication is an aggregate with map-side combining, so
-    even an id delivered millions of times shuffles one row per map task.
+    Repeated deliveries of an id are identical rows, so whole rows are compared
+    and a hash aggregate with map-side combining does it: even an id delivered
+    millions of times shuffles one row per map task, and nothing is sorted.
     """
-    return events.where(in_window("event_ts", as_of, days)).dropDuplicates(["event_type", "event_id"])
+    return events.where(in_window("event_ts", as_of, days)).distinct()
 
 
 # Event types and the count columns of the per-app event tables.

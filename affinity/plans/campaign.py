@@ -298,9 +298,3 @@ def tier_report_query(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_lift_query(spark: SparkSession, folder: str) -> DataFrame:
     """Top-200 audience rates beside all-traffic rates per offer."""
     return CampaignPlan(spark, folder).lift()
-
-
-def install_history_merge_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged install table as of the report date, with latest install times."""
-    installs = bind_installs(read_table(spark, folder, "app_installs"))
-    return E.install_history(installs, REPORT_DATE, INSTALL_LOOKBACK_DAYS)

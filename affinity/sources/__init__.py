@@ -6,7 +6,14 @@ from affinity.sources.schema import (
     usage_schema_check,
     usage_schema_report,
 )
-from affinity.sources.sinks import TableExistsError, publish_folder, store_new_tables, write_folder
+from affinity.sources.sinks import (
+    TableExistsError,
+    is_published_at,
+    publish_folder,
+    require_free_names,
+    store_new_tables,
+    write_folder,
+)
 from affinity.sources.streams import stream_table
 from affinity.sources.tables import (
     EVENT_TABLES,
@@ -32,12 +39,14 @@ __all__ = [
     "bind_offers",
     "bind_usage",
     "checkpoint_root",
+    "is_published_at",
     "materialize",
     "new_work_dir",
     "publish_folder",
     "read_events",
     "read_table",
     "read_usage",
+    "require_free_names",
     "require_usage_schema",
     "store_new_tables",
     "stream_table",

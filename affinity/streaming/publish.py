@@ -1,9 +1,10 @@
 """Publishing streamed results as versioned folders, and running streams.
 
-Every micro-batch writes its whole current result to
-``<root>/version=<batch id>``. A retried batch has the same id and rewrites
-the same folder with the same rows, so publishing is exactly-once on top of
-the stream's checkpoint. Readers take the highest version.
+Every micro-batch writes its whole current result as the version of its batch
+id (``affinity.sources.versions``). A retried batch has the same id and
+rewrites the same version with the same rows, so publishing is exactly-once
+on top of the stream's checkpoint. Readers take the newest committed version,
+also when it has no rows.
 """
 
 from __future__ import annotations
@@ -14,17 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-
-def publish_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one version of a published result."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={batch_id:012d}")
-
-
-def latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The most recently published version under ``root``."""
-    versions = spark.read.parquet(root)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+from affinity.sources.versions import latest_version, publish_version, versions_path
 
 
 def start_publishing(
@@ -95,7 +86,7 @@ def start_changelog(
 
 def current_changelog(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Each key's row from the newest version that holds it."""
-    versions = spark.read.parquet(root)
+    versions = spark.read.parquet(versions_path(root))
     values = [c for c in versions.columns if c not in (*keys, "version")]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -143,3 +143,45 @@ def test_storing_writes_nothing_when_one_table_exists(spark):
         store_new_tables(spark, tables, location=f"{scratch()}/tables")
     assert not any(spark.catalog.tableExists(f"{prefix}_{k}") for k in (20, 100, 200))
     assert [r["user_id"] for r in spark.table(f"{prefix}_40").collect()] == ["u1"]
+
+
+def test_late_and_repeated_install_days_lose_nothing(spark):
+    day = lambda n: datetime(2026, 11, n)
+    raw = spark.createDataFrame(
+        [("u", f"app{n}", day(n), day(n).date()) for n in (1, 2, 3, 4)],
+        "aid string, pkg string, install_ts timestamp_ntz, dt date",
+    )
+    root = f"{scratch()}/installs"
+    for n in (1, 3, 2, 4, 2):
+        state = install_history.apply_day(spark, raw, root, day(n).date())
+    assert sorted(r["item_id"] for r in state.collect()) == ["app1", "app2", "app3", "app4"]
+
+
+def test_rerun_refreshes_the_published_table(spark):
+    from affinity.sources import publish_folder
+
+    path, name = f"{scratch()}/rows", unique_name("rows")
+    for n in (1, 5):
+        spark.range(n).write.mode("overwrite").parquet(path)
+        assert publish_folder(spark, path, name).count() == n
+    with pytest.raises(TableExistsError):
+        publish_folder(spark, f"{scratch()}/other", name)
+
+
+def test_an_existing_tier_table_stops_the_report_before_scoring(spark, sf0001):
+    from pathlib import Path
+
+    prefix, output = unique_name("audience"), f"{scratch()}/neighbors"
+    spark.range(1).write.saveAsTable(f"{prefix}_40")
+    with pytest.raises(TableExistsError):
+        campaign_report.run(spark, sf0001, output, audience_prefix=prefix)
+    assert not Path(output).exists()
+
+
+def test_an_empty_version_replaces_an_older_one(spark):
+    from affinity.sources.versions import latest_version, publish_version
+
+    root = f"{scratch()}/published"
+    publish_version(spark.range(3), root, 0)
+    publish_version(spark.range(0), root, 1)
+    assert latest_version(spark, root).count() == 0
