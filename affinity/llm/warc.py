@@ -5,8 +5,8 @@ digest; of each group one is written as a ``response`` record with its
 payload and the others as ``revisit`` records that refer to it.
 
 An archive is written and read through Spark's text source, so it can lie in
-any store that Spark reaches, is committed atomically, and is split over
-tasks when read. All records of an archive start with the same warcinfo id,
+any store that Spark reaches, its files are committed as Spark's are, and many
+tasks read it at once. All records of an archive start with the same warcinfo id,
 drawn when the archive is written; version line and id together separate the
 records, and no payload can contain them.
 """
@@ -48,14 +48,15 @@ def _page_urn(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, compression: str = "gzip") -> None:
     """Write ``pages`` (``page_id, url, payload``) as an archive in the new folder ``path``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest id is the response (null ids last, then the smallest
     url); smaller payloads are all responses. A null payload is an empty one.
     Every row gets a record, repeated rows too. Line breaks in urls become
-    spaces.
+    spaces. ``compression`` is a codec of Spark's text source; files written
+    with ``"none"`` are larger and can be split when read.
     """
     spark = pages.sparkSession
     url = F.regexp_replace(F.col("url"), r"[\r\n]+", " ")
@@ -75,8 +76,11 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         ]
         return found.select(_record(info_id, "response", headers, F.col("payload")).alias("value"))
 
-    _append(responses(firsts.select("digest", "page.*")), path)
-    _append(responses(rows.where(~shared)), path)
+    def append(records: DataFrame) -> None:
+        records.write.mode("append").options(lineSep=_END * 2, compression=compression).text(path)
+
+    append(responses(firsts.select("digest", "page.*")))
+    append(responses(rows.where(~shared)))
 
     # The headers alone decide who revisits whom.
     folder = new_work_dir(spark, "warc")
@@ -96,7 +100,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         "page_id", "url", "digest", F.col("page_id").alias("original"), F.explode(F.sequence(F.lit(2), F.col("rows")))
     )
     revisits = again.unionByName(equal.drop("col"))
-    _append(
+    append(
         revisits.select(
             _record(
                 info_id,
@@ -110,15 +114,10 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
                 ],
                 F.lit(""),
             ).alias("value")
-        ),
-        path,
+        )
     )
 
 
-def _append(records: DataFrame, path: str) -> None:
-    records.write.mode("append").option("lineSep", _END * 2).text(path)
-
-
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of an archive written by ``write_archive``.
 

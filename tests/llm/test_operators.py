@@ -153,14 +153,15 @@ def test_repeated_passages_are_cut_from_later_documents(docs):
     assert words(70, 8) not in cut[12].text and cut[12].n_chars == len(cut[12].text)
 
 
-def test_archive_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_archive_round_trip(spark, tmp_path, compression):
     # The second payload imitates the start of a record.
     payloads = [
         (3, "é" * 9), (1, "é" * 9), (2, "a\r\n\r\nWARC/1.1\r\nWARC-Warcinfo-ID: <x>\r\n\r\n"), (4, None), (5, ""),
         (6, "é" * 9), (7, LONG), (7, LONG), (None, "é" * 9),
     ]
     pages = spark.createDataFrame([(i, "http://a/\nb", p) for i, p in payloads], "page_id long, url string, payload string")
-    write_archive(pages, f"{tmp_path}/all")
+    write_archive(pages, f"{tmp_path}/all", compression=compression)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # records straddle splits
     try:
