@@ -115,15 +115,17 @@ def _thread_places(answered: DataFrame, folder: str) -> DataFrame:
     """``conv_id, turn, reply_to, thread, depth`` of every reply.
 
     Each pass doubles how far a message sees up its thread, so the number of
-    passes grows with the logarithm of the deepest one.
+    passes grows with the logarithm of the deepest one. Messages that see the
+    opening of their thread take no part in further passes.
     """
-    places = answered.withColumns({"thread": F.col("reply_to"), "depth": F.lit(1)})
-    step = 0
+    moving = answered.withColumns({"thread": F.col("reply_to"), "depth": F.lit(1)})
+    settled, step = moving.limit(0), 0
     while True:
-        above = places.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        joined = places.join(above, ["conv_id", "thread"], "left")
-        places = materialize(
-            joined.select(
+        above = settled.unionByName(moving).select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more")
+        )
+        seen = materialize(
+            moving.join(above, ["conv_id", "thread"], "left").select(
                 "conv_id", "turn", "reply_to",
                 F.coalesce("higher", "thread").alias("thread"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
@@ -131,6 +133,7 @@ def _thread_places(answered: DataFrame, folder: str) -> DataFrame:
             ),
             f"{folder}/places-{step}",
         )
-        if places.where("moved").isEmpty():
-            return places.drop("moved")
-        places, step = places.drop("moved"), step + 1
+        settled = settled.unionByName(seen.where("not moved").drop("moved"))
+        moving, step = seen.where("moved").drop("moved"), step + 1
+        if moving.isEmpty():
+            return settled

@@ -299,3 +299,11 @@ def test_quotes_order_conversations(spark):
     assert found[1, 0] == (0, 0, None, "Hello there\nfriend") and found[1, 3][:3] == (3, 0, None)
     assert found[1, 4] == (4, 0, None, "What") and found[2, 1] == (1, 0, None, "other")
     assert found[1, None] == (None, 0, None, "lost") and found[None, 1] == (1, 0, None, "")
+
+
+def test_long_threads_find_their_opening(spark):
+    # Made-up messages, each quoting the one before.
+    rows = [(1, n, "user", (f"> message {n - 1}\n" if n % 40 else "") + f"message {n}") for n in range(100)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r.turn: (r.thread, r.depth) for r in link_quotes(messages).collect()}
+    assert found == {n: (n - n % 40, n % 40) for n in range(100)}
