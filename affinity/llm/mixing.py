@@ -131,11 +131,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, bl
     )
     shape = rows.schema
     settled, rows_left = None, sized.count()
-    step = 0
+    step, blocks = 0, rows_left
     while True:
-        # Of each block at most two rows stay open, so every step has far fewer blocks.
-        last = rows_left <= block_documents
-        blocks = 1 if last else -(-2 * rows_left // block_documents)
+        # Of a source's rows in a block at most two stay open, so half as many
+        # blocks always do, however many sources there are.
+        blocks = 1 if rows_left <= block_documents else min(-(-2 * rows_left // block_documents), -(-blocks // 2))
+        last = blocks == 1
         block = F.pmod(F.xxhash64("order", F.lit(step)), F.lit(blocks))
         moved = rows.groupBy("source", block).applyInPandas(_settle(last), shape)
         moved = materialize(moved, f"{folder}/settled-{step}")
