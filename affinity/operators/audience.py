@@ -144,3 +144,39 @@ def approx_audience_sizes(
         for k in sorted(bounds)
     ]
     return members.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+
+
+def audience_reach(
+    offers: DataFrame, tiers: DataFrame, installs: DataFrame, bounds: Sequence[int] = AUDIENCE_TIERS
+) -> DataFrame:
+    """``offer_id, pkg, tier, members, installers, ad_installers`` per offer row and tier.
+
+    ``installs`` has ``user_id, item_id, channel`` of the report window. It is
+    merged per user and app before it meets the audience, so re-installs and
+    repeated deliveries count once. Offers that nobody installed have zeros.
+    """
+    merged = (
+        installs.where(F.col("user_id").isNotNull())
+        .join(offered_apps(offers), "item_id", "left_semi")
+        .groupBy("user_id", "item_id")
+        .agg(F.coalesce(F.max(F.col("channel") == "ad"), F.lit(False)).alias("by_ad"))
+    )
+    all_bounds = F.array(*[F.lit(int(k)) for k in sorted(bounds)])
+    counts = (
+        merged.join(tiers, "user_id")
+        .select("item_id", "by_ad", F.explode(F.filter(all_bounds, lambda k: k >= F.col("tier"))).alias("tier"))
+        .groupBy(F.col("item_id").alias("pkg"), "tier")
+        .agg(F.count(F.lit(1)).alias("installers"), F.count_if("by_ad").alias("ad_installers"))
+    )
+    return (
+        offers.select("offer_id", "pkg", F.explode(all_bounds).alias("tier"))
+        .join(audience_sizes(tiers, bounds), "tier")
+        .join(counts, ["pkg", "tier"], "left")
+        .select(
+            "offer_id",
+            "pkg",
+            "tier",
+            F.col("users").alias("members"),
+            *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("installers", "ad_installers")),
+        )
+    )

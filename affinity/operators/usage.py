@@ -163,8 +163,9 @@ def split_unreadable_times(
 ) -> tuple[DataFrame, DataFrame]:
     """Split raw usage rows into bound usage and rows whose time is unreadable.
 
-    A time is unreadable when it is present but is not a 64-bit integer
-    (``'12.0'``, ``''``, ``'1e3'``, out of range). Null times are not
+    A time is unreadable when it is present but is not a 64-bit integer: an
+    optional sign and digits, nothing else (``'12.0'``, ``' 12'``, ``''`` and
+    values out of range are unreadable; ``'+7'`` and ``'007'`` are 7). Null times are not
     unreadable; they simply make no pairs. Returns ``(usage, rejected)``:
     ``usage`` in the vocabulary of :func:`affinity.sources.bind_usage`, and
     ``rejected`` with the original columns.
@@ -176,7 +177,8 @@ def split_unreadable_times(
     raw = F.col(time)
     if isinstance(dtype, T.StringType):
         parsed = raw.try_cast("bigint")
-        unreadable = raw.isNotNull() & parsed.isNull()
+        # The cast alone would accept blanks around the digits.
+        unreadable = raw.isNotNull() & (parsed.isNull() | ~raw.rlike(r"\A[+-]?[0-9]+\z"))
     elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         parsed = raw.cast("bigint")
         unreadable = F.lit(False)

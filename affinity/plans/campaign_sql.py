@@ -7,26 +7,28 @@ written as one join per tier, the way the report notes state them, not
 through the single best-rank pass the plans use.
 """
 
+from datetime import date, timedelta
+
 from affinity.plans.neighbors_sql import with_scoring_stages
 
 _CAMPAIGN_STAGES = """
 events AS (
   SELECT DISTINCT 'show' AS event_type, show_id AS event_id, aid AS user_id, pkg AS item_id, show_ts AS event_ts
   FROM ad_shows
-  WHERE show_ts >= TIMESTAMP '2026-11-28 00:00:00' AND show_ts < TIMESTAMP '2026-12-01 00:00:00'
+  WHERE show_ts >= TIMESTAMP '{ads_from}' AND show_ts < TIMESTAMP '{as_of}'
   UNION ALL
   SELECT DISTINCT 'click', click_id, aid, pkg, click_ts
   FROM ad_clicks
-  WHERE click_ts >= TIMESTAMP '2026-11-28 00:00:00' AND click_ts < TIMESTAMP '2026-12-01 00:00:00'
+  WHERE click_ts >= TIMESTAMP '{ads_from}' AND click_ts < TIMESTAMP '{as_of}'
   UNION ALL
   SELECT DISTINCT 'conversion', conversion_id, aid, pkg, conversion_ts
   FROM ad_conversions
-  WHERE conversion_ts >= TIMESTAMP '2026-11-28 00:00:00' AND conversion_ts < TIMESTAMP '2026-12-01 00:00:00'
+  WHERE conversion_ts >= TIMESTAMP '{ads_from}' AND conversion_ts < TIMESTAMP '{as_of}'
 ),
 installed AS (
   SELECT DISTINCT aid AS user_id, pkg AS item_id
   FROM app_installs
-  WHERE install_ts >= TIMESTAMP '2026-11-01 00:00:00' AND install_ts < TIMESTAMP '2026-12-01 00:00:00'
+  WHERE install_ts >= TIMESTAMP '{installs_from}' AND install_ts < TIMESTAMP '{as_of}'
     AND pkg IS NOT NULL
 ),
 audience_20 AS (
@@ -83,8 +85,15 @@ report AS (
 """
 
 
+def campaign_stages(as_of: date = date(2026, 12, 1)) -> str:
+    """The stages ``events`` .. ``report`` of one report date."""
+    return _CAMPAIGN_STAGES.format(
+        as_of=as_of, ads_from=as_of - timedelta(days=3), installs_from=as_of - timedelta(days=30)
+    )
+
+
 def _with(select: str) -> str:
-    return with_scoring_stages(select, extra_stages=_CAMPAIGN_STAGES)
+    return with_scoring_stages(select, extra_stages=campaign_stages())
 
 
 LOOKBACK_AD_EVENTS_SQL = _with("SELECT event_type, event_id, user_id, item_id, event_ts FROM events")

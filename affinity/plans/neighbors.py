@@ -28,11 +28,11 @@ from affinity.params import (
     POPULARITY_MAX_EVENTS,
     SCORE_DIGITS,
 )
+from affinity.sources import new_work_dir, read_table, read_usage, usage_schema_check, write_folder
 
 # Sampling strength of the approximate ranking: pairs with
 # sqrt(N(a) N(b)) <= APPROX_GAMMA are kept whole.
 APPROX_GAMMA = 200.0
-from affinity.sources import read_table, read_usage, usage_schema_check
 
 
 @dataclass(frozen=True)
@@ -256,11 +256,17 @@ def usage_schema_check_query(spark: SparkSession, folder: str) -> DataFrame:
     return usage_schema_check(spark, read_table(spark, folder, "app_runs"))
 
 
-def usage_time_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Neighbours scored from the usage rows whose time reads as an integer.
+def score_readable_usage(runs: DataFrame, rejects_path: str) -> DataFrame:
+    """Neighbours from the usage rows whose time reads as an integer.
 
-    The rows set aside are available from
-    :func:`affinity.operators.usage.split_unreadable_times`.
+    The other rows are stored at ``rejects_path`` with all their columns.
     """
-    usage, _ = U.split_unreadable_times(read_table(spark, folder, "app_runs"))
+    usage, rejected = U.split_unreadable_times(runs)
+    write_folder(rejected, rejects_path)
     return NeighborPlan(usage).neighbors()
+
+
+def usage_time_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbours from the older clients' usage log, whose times are text; unreadable rows are stored apart."""
+    runs = read_table(spark, folder, "app_runs_text")
+    return score_readable_usage(runs, f"{new_work_dir(spark, 'time-quarantine')}/rejected")

@@ -63,9 +63,16 @@ neighbors AS (
 """
 
 
-def with_scoring_stages(select: str, extra_stages: str = "", self_pairs: bool = True) -> str:
-    """``select`` over the scoring stages (``game`` .. ``neighbors``) and any extra stages."""
+def with_scoring_stages(
+    select: str, extra_stages: str = "", self_pairs: bool = True, usage: str | None = None
+) -> str:
+    """``select`` over the scoring stages (``game`` .. ``neighbors``) and any extra stages.
+
+    ``usage`` is a query whose rows take the place of ``app_runs``.
+    """
     stages = _STAGES.format(contribution_filter="" if self_pairs else "WHERE x.item_id <> y.item_id").strip()
+    if usage is not None:
+        stages = f"app_runs AS ({usage.strip()}),\n{stages}"
     if extra_stages.strip():
         stages = f"{stages},\n{extra_stages.strip()}"
     return f"WITH {stages}\n{select.strip()}\n"
@@ -118,6 +125,14 @@ ITEM_NEIGHBORS_NO_SELF_PAIRS_SQL = _with(
     "SELECT item_id, neighbor_id, score, rn FROM neighbors", self_pairs=False
 )
 
+READABLE_TIME_NEIGHBORS_SQL = with_scoring_stages(
+    "SELECT item_id, neighbor_id, score, rn FROM neighbors",
+    usage="""
+SELECT aid, pkgname, gp, TRY_CAST(uptime AS BIGINT) AS uptime FROM app_runs_text
+WHERE uptime IS NULL OR (regexp_full_match(uptime, '[+-]?[0-9]+') AND TRY_CAST(uptime AS BIGINT) IS NOT NULL)
+""",
+)
+
 USAGE_SCHEMA_CHECK_SQL = """
 WITH required(name, role) AS (
   VALUES ('aid', 'text'), ('pkgname', 'text'), ('gp', 'text'), ('uptime', 'time')

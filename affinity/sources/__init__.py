@@ -26,6 +26,7 @@ from affinity.sources.tables import (
     read_table,
     read_usage,
     table_path,
+    usage_before,
 )
 from affinity.sources.workspace import checkpoint_root, materialize, new_work_dir, unique_name
 
@@ -52,6 +53,7 @@ __all__ = [
     "stream_table",
     "table_path",
     "unique_name",
+    "usage_before",
     "usage_schema_check",
     "usage_schema_report",
     "write_folder",

@@ -56,9 +56,15 @@ def bind_usage(
     )
 
 
-def read_usage(spark: SparkSession, folder: str, table: str = "app_runs") -> DataFrame:
-    """The app-usage log of ``folder`` bound to the usage vocabulary."""
-    return bind_usage(read_table(spark, folder, table))
+def usage_before(runs: DataFrame, date: str) -> DataFrame:
+    """Raw usage rows filed before ``date``."""
+    return runs.where(F.col("dt") < F.lit(date).cast("date"))
+
+
+def read_usage(spark: SparkSession, folder: str, table: str = "app_runs", before: str | None = None) -> DataFrame:
+    """The app-usage log of ``folder`` bound to the usage vocabulary, or its rows filed ``before`` a date."""
+    runs = read_table(spark, folder, table)
+    return bind_usage(runs if before is None else usage_before(runs, before))
 
 
 def bind_installs(installs: DataFrame) -> DataFrame:

@@ -68,5 +68,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
 
 
 def spark_rows(df) -> pd.DataFrame:
-    """A Spark DataFrame as pandas, nested values left as Python objects."""
-    return df.toPandas()
+    """A Spark DataFrame as pandas, every value left as a Python object.
+
+    Longs beside nulls would otherwise become doubles and lose digits.
+    """
+    return pd.DataFrame([tuple(row) for row in df.collect()], columns=df.columns, dtype="object")

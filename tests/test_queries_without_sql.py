@@ -6,8 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from affinity.operators.usage import split_unreadable_times
 from affinity.plans import campaign as C
 from affinity.plans import neighbors as N
+from affinity.sources import read_table
 from tests.support import assert_same_rows
 
 
@@ -43,5 +45,11 @@ def test_tier_size_estimates_are_within_five_percent(spark, sf001):
             assert abs(estimate[tier] - users) / users <= 0.05
 
 
-def test_quarantine_scores_every_readable_row(spark, odd):
-    assert_same_rows(N.usage_time_quarantine_query(spark, odd).toPandas(), N.item_neighbors_query(spark, odd).toPandas())
+def test_readable_and_stored_rows_are_the_input(spark, odd, tmp_path):
+    runs = read_table(spark, odd, "app_runs_text")
+    N.score_readable_usage(runs, str(tmp_path / "rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    usage, _ = split_unreadable_times(runs)
+    assert rejected.columns == runs.columns and rejected.count() > 0
+    assert rejected.exceptAll(runs).isEmpty()
+    assert rejected.count() + usage.count() == runs.count()
