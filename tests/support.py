@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import numpy as np
@@ -34,6 +35,8 @@ def _cell(value):
         return int(value)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if type(value) is date:  # DuckDB hands dates over as timestamps
+        return datetime(value.year, value.month, value.day)
     return value
 
 
