@@ -16,7 +16,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ TOXIC_SCORE = 0.5
 TEACHING_ROWS = 5_000
 LEAST_EVIDENCE = 12.0
 LEAST_RATIO = 20
+# Terms with less evidence than this may be chance finds: one of them alone is no verdict.
+SURE_EVIDENCE = 100.0
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A term this long may be misspelled by one edit.
 MISSPELLED_LENGTH = 5
@@ -50,11 +52,16 @@ def bare(word: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Whole terms, stems that open a term, and harmless words that look alike."""
+    """Whole terms, stems that open a term, and harmless words that look alike.
+
+    ``slight`` names the terms and stems (the latter with a final ``*``) that
+    rest on little evidence.
+    """
 
     terms: tuple[str, ...] = ()
     stems: tuple[str, ...] = ()
     harmless: frozenset[str] = frozenset()
+    slight: frozenset[str] = frozenset()
 
 
 class TermMatcher:
@@ -65,10 +72,15 @@ class TermMatcher:
         self.children: list[dict[str, int]] = [{}]
         self.edits: dict[int, int] = {}  # edits allowed where a whole term ends
         self.open: set[int] = set()  # nodes where a stem ends
+        self.weights: dict[int, float] = {}
         for term in lexicon.terms:
-            self.edits[self._node(term)] = int(len(term) >= MISSPELLED_LENGTH)
+            node = self._node(term)
+            self.edits[node] = int(len(term) >= MISSPELLED_LENGTH)
+            self.weights[node] = 0.5 if term in lexicon.slight else 1.0
         for stem in lexicon.stems:
-            self.open.add(self._node(stem))
+            node = self._node(stem)
+            self.open.add(node)
+            self.weights[node] = 0.5 if stem + "*" in lexicon.slight else 1.0
         # A state holds the trie nodes a prefix may have reached, with the edits spent.
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
@@ -109,18 +121,20 @@ class TermMatcher:
         return following
 
     def match(self, word: str) -> float:
-        """1 for a term or an opened stem, 0.5 for a misspelled term, else 0."""
+        """1 for a term or an opened stem, 0.5 for a slight or misspelled one, else 0."""
         number = self.start
         for character in word:
             following = self.steps[number].get(character)
             number = self._step(number, character) if following is None else following
             if not self.states[number]:
                 return 0.0
-        best = 2
+        best = 0.0
         for node, spent in self.states[number]:
-            if spent <= self.edits.get(node, -1) or (node in self.open and not spent):
-                best = min(best, spent)
-        return (1.0, 0.0 if word in self.harmless else 0.5, 0.0)[best]
+            if not spent:
+                best = max(best, self.weights.get(node, 0.0))
+            elif spent <= self.edits.get(node, -1) and word not in self.harmless:
+                best = max(best, 0.5)
+        return best
 
 
 def context_score(words: list[str], hits: dict[str, float]) -> float:
@@ -223,11 +237,8 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     found = _word_counts(toxic).where((F.col("texts") >= least) & (F.bit_count("contexts") >= min(least, 12)))
     texts = {row.term: row.texts for row in found.collect()}
     elsewhere = {row.term: row.texts for row in _word_counts(other, frozenset(texts)).collect()}
-    support = {
-        term: n
-        for term, n in texts.items()
-        if _evidence(n, n_toxic * (elsewhere.get(term, 0) + 1) / (n_other + 1)) >= LEAST_EVIDENCE
-    }
+    evidence = {term: _evidence(n, n_toxic * (elsewhere.get(term, 0) + 1) / (n_other + 1)) for term, n in texts.items()}
+    support = {term: n for term, n in texts.items() if evidence[term] >= LEAST_EVIDENCE}
     words = {term for term in support if not term.endswith("*")}
     found_stems = sorted((t[:-1] for t in support if t.endswith("*")), key=len)
     stems: list[str] = []
@@ -238,8 +249,12 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
             continue
         # Of stems that cover the same texts, the longest is the safest.
         stems.append([s for s in found_stems if s.startswith(stem) and support[s + "*"] >= 0.9 * most][-1])
-    lexicon = Lexicon(tuple(sorted(w for w in words if not w.startswith(tuple(stems)))), tuple(sorted(set(stems))))
-    return Lexicon(lexicon.terms, lexicon.stems, frozenset(_lookalikes(other, lexicon)))
+    lexicon = Lexicon(
+        tuple(sorted(w for w in words if not w.startswith(tuple(stems)))),
+        tuple(sorted(set(stems))),
+        slight=frozenset(term for term in support if evidence[term] < SURE_EVIDENCE),
+    )
+    return replace(lexicon, harmless=frozenset(_lookalikes(other, lexicon)))
 
 
 def _lookalikes(rows: DataFrame, lexicon: Lexicon) -> list[str]:

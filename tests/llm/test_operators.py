@@ -262,6 +262,14 @@ def test_automaton_accepts_exactly_one_edit():
         assert matcher.match(word) == expected, word
 
 
+def test_one_term_of_little_evidence_is_no_verdict(spark):
+    lexicon = Lexicon(("badword", "oddword"), ("vile",), slight=frozenset({"oddword", "vile*"}))
+    texts = ["so badword here", "so oddword here", "so vilest here", "so oddword and vilest here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    predicted = {r.doc_id: r.predicted for r in score_toxicity(docs, lexicon).collect()}
+    assert predicted == {0: 1, 1: 0, 2: 0, 3: 1}
+
+
 def test_quotation_counts_less_than_abuse(spark):
     # Harmless stand-ins for abusive terms.
     rows = [(1, "you badword and badword"), (2, 'he said "badword" once'), (3, "a badwerd and a bedword"), (4, None), (5, "")]
