@@ -3,11 +3,12 @@
     spark-submit --py-files affinity.zip affinity/jobs/item_neighbors.py <input-path> <output-path>
 
 The input is read with its stored schema; only ``aid, pkgname, uptime, gp``
-are used. The schema is validated before any work. Baskets and popularity
+are used. The schema is validated before any work. Users' entries and popularity
 are written to the session's checkpoint folder before pairing, so a lost
 executor later in the job costs a re-read of those tables rather than a rerun
 of the shuffles by user. The output folder is replaced as a whole when the
 job commits, so a rerun after a stop leaves the same folder as one clean run.
+Both folders have the session's default format (``spark.sql.sources.default``).
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ USAGE = "usage: item_neighbors <input-path> <output-path>"
 
 
 def prepared_plan(spark: SparkSession, usage: DataFrame, params: ScoringParams, purpose: str) -> NeighborPlan:
-    """A plan whose baskets and popularity are written tables (a lineage cut)."""
-    plan = NeighborPlan(usage, params)
+    """A plan whose users' entries and popularity are written tables (a lineage cut)."""
     work = new_work_dir(spark, purpose)
-    baskets = materialize(plan.baskets, f"{work}/baskets")
-    popularity = materialize(plan.popularity, f"{work}/popularity")
-    return NeighborPlan(None, params, baskets=baskets, popularity=popularity)
+    entries = materialize(NeighborPlan(usage, params).user_entries, f"{work}/user_entries")
+    popularity = materialize(NeighborPlan(usage, params, user_entries=entries).popularity, f"{work}/popularity")
+    return NeighborPlan(None, params, user_entries=entries, popularity=popularity)
 
 
 def run(
@@ -57,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         print(USAGE)
         return 2
     spark = SparkSession.builder.appName("item-neighbors").getOrCreate()
-    run(spark, args[0], args[1])
+    fmt = spark.conf.get("spark.sql.sources.default")
+    run(spark, args[0], args[1], fmt, fmt)
     return 0
 
 

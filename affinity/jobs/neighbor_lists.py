@@ -6,7 +6,8 @@ The input is read once: its game rows (three columns) are written to the
 checkpoint folder and both the pairs and the popularity read that table.
 Each app's edges are collected into one list, sorted by rounded score then
 neighbour id, and numbered from 1. The written rows equal those of
-``affinity.jobs.item_neighbors`` on the same input.
+``affinity.jobs.item_neighbors`` on the same input. Both folders have the
+session's default format (``spark.sql.sources.default``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from affinity.jobs.item_neighbors import prepared_plan
 from affinity.operators import ranking as R
 from affinity.plans.neighbors import NeighborPlan, ScoringParams
 from affinity.sources import bind_usage, materialize, new_work_dir, write_folder
@@ -35,7 +37,7 @@ def run(
     work = new_work_dir(spark, "neighbor-lists")
     game = NeighborPlan(usage, params).game.select("user_id", "item_id", "usage_time", "category")
     game = materialize(game, f"{work}/game_rows")
-    plan = NeighborPlan(game, params)
+    plan = prepared_plan(spark, game, params, "neighbor-lists")
     ranked = R.explode_neighbor_lists(plan.neighbor_lists())
     write_folder(ranked, output_path, out_fmt)
     volume = plan.volume.first()["pair_occurrences"]
@@ -49,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         print(USAGE)
         return 2
     spark = SparkSession.builder.appName("neighbor-lists").getOrCreate()
-    run(spark, args[0], args[1])
+    fmt = spark.conf.get("spark.sql.sources.default")
+    run(spark, args[0], args[1], fmt, fmt)
     return 0
 
 

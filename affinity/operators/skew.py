@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.params import HOT_USER_SHARE
+from affinity.params import HOT_KEY_SHARE
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = HOT_USER_SHARE) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
     """Non-null keys holding more than ``share`` of all rows of ``rows``.
 
     At most ``1 / share`` keys can pass, so the result is safe to broadcast.
@@ -20,7 +20,7 @@ def hot_keys(rows: DataFrame, key: str, share: float = HOT_USER_SHARE) -> DataFr
     return counts.where(F.col("rows").cast("double") > total.cast("double") * F.lit(share)).select(key)
 
 
-def semi_join_balanced(rows: DataFrame, members: DataFrame, key: str, share: float = HOT_USER_SHARE) -> DataFrame:
+def semi_join_balanced(rows: DataFrame, members: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
     """Rows of ``rows`` whose ``key`` is in ``members`` (a left semi join).
 
     Rows of hot keys never enter the shuffle: the members among the hot keys

@@ -19,7 +19,7 @@ more than that share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,11 +98,12 @@ def rated_rows(game: DataFrame, floor: int, share: float = HOT_USER_SHARE) -> Da
 
     Users above :func:`hot_users` with ``floor`` are left out before the
     shuffle; ``floor`` must be at least both thresholds, so those users are
-    neither eligible nor counted in popularity.
+    neither eligible nor counted in popularity. The count is a window over the
+    shuffle by user, whose buffer spills, so a long log of one user is no risk.
     """
     known = game.where(_user().isNotNull())
     cool = known.join(F.broadcast(hot_users(game, floor, share)), "user_id", "left_anti")
-    return cool.join(known_activity(game), "user_id")
+    return cool.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
 
 
 def eligible_usage(
@@ -123,34 +124,48 @@ def eligible_usage(
     ).select("user_id", "item_id", "usage_time")
 
 
-def item_popularity(
+def user_entries(
     game: DataFrame,
     max_events: int = MAX_PAIRING_EVENTS,
     popularity_max_events: int = POPULARITY_MAX_EVENTS,
     hot_share: float = HOT_USER_SHARE,
 ) -> DataFrame:
+    """``user_id, entries``: all game rows of each non-null user who pairs or counts.
+
+    An entry is ``(item_id, usage_time)``, nulls and repeats included, so the
+    number of entries is the user's ``n``. Users above both thresholds are left
+    out before arrays are built. Baskets and popularity both derive from this
+    one shuffle of the log by user.
+    """
+    most = _rated_floor(max_events, popularity_max_events)
+    rated = rated_rows(game, most, hot_share).where(F.col("n") <= most)
+    return rated.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "usage_time")).alias("entries"))
+
+
+def item_popularity(entries: DataFrame, game: DataFrame, popularity_max_events: int = POPULARITY_MAX_EVENTS) -> DataFrame:
     """``item_id, popularity``: game rows per item, without heavy users' rows.
 
     Rows with a null user always count (they never match a heavy user); rows
     with a null time count; null items form one row.
     """
-    rated = rated_rows(game, _rated_floor(max_events, popularity_max_events), hot_share)
-    kept = rated.where(F.col("n") <= popularity_max_events).select("item_id")
+    counted = entries.where(F.size("entries") <= popularity_max_events)
+    kept = counted.select(F.explode("entries").alias("entry")).select("entry.item_id")
     anonymous = game.where(_user().isNull()).select("item_id")
     return kept.unionByName(anonymous).groupBy("item_id").agg(F.count(F.lit(1)).alias("popularity"))
 
 
-def user_baskets(eligible: DataFrame) -> DataFrame:
-    """``user_id, basket, m``: each user's entries sorted by item, then time.
+def user_baskets(entries: DataFrame, min_events: int = MIN_PAIRING_EVENTS, max_events: int = MAX_PAIRING_EVENTS) -> DataFrame:
+    """``user_id, basket, m``: each eligible user's whole entries sorted by item, then time.
 
-    The input arrives partitioned by user from the eligibility join, so this
-    adds no shuffle; each basket holds at most ``MAX_PAIRING_EVENTS`` entries.
+    Entries without an item or a time are left out, and so are users without
+    any other; each basket holds at most ``max_events`` entries.
     """
-    entry = F.struct(F.col("item_id"), F.col("usage_time"))
+    whole = F.filter("entries", lambda e: e["item_id"].isNotNull() & e["usage_time"].isNotNull())
     return (
-        eligible.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("basket"))
+        entries.where(F.size("entries").between(min_events, max_events))
+        .select("user_id", F.sort_array(whole).alias("basket"))
         .withColumn("m", F.size("basket"))
+        .where("m > 0")
     )
 
 

@@ -29,7 +29,10 @@ INSTALL_LOOKBACK_DAYS = 30
 # the shuffle by user. They can never pair (they exceed MAX_PAIRING_EVENTS)
 # and never count toward popularity, and there are at most 1 / HOT_USER_SHARE
 # of them, so the list of them is small enough to broadcast.
-HOT_USER_SHARE = 1e-4
+HOT_USER_SHARE = 1e-6
+
+# Keys holding more than this share of a table's rows are joined through a broadcast.
+HOT_KEY_SHARE = 1e-4
 
 # Report date of the campaign reports: ad events and installs are counted in
 # windows that end just before it.

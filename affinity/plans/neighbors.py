@@ -61,15 +61,15 @@ class NeighborPlan:
         usage: DataFrame | None,
         params: ScoringParams = ScoringParams(),
         *,
-        baskets: DataFrame | None = None,
+        user_entries: DataFrame | None = None,
         popularity: DataFrame | None = None,
     ):
         self.usage = usage
         self.params = params
         # Stages given here (e.g. read back from written tables) replace the
         # ones that would be computed from ``usage``.
-        if baskets is not None:
-            self.__dict__["baskets"] = baskets
+        if user_entries is not None:
+            self.__dict__["user_entries"] = user_entries
         if popularity is not None:
             self.__dict__["popularity"] = popularity
 
@@ -96,13 +96,17 @@ class NeighborPlan:
         return U.eligible_usage(self.game, p.min_events, p.max_events, p.popularity_max_events, p.hot_share)
 
     @cached_property
-    def popularity(self) -> DataFrame:
+    def user_entries(self) -> DataFrame:
         p = self.params
-        return U.item_popularity(self.game, p.max_events, p.popularity_max_events, p.hot_share)
+        return U.user_entries(self.game, p.max_events, p.popularity_max_events, p.hot_share)
+
+    @cached_property
+    def popularity(self) -> DataFrame:
+        return U.item_popularity(self.user_entries, self.game, self.params.popularity_max_events)
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return U.user_baskets(self.eligible_usage)
+        return U.user_baskets(self.user_entries, self.params.min_events, self.params.max_events)
 
     @cached_property
     def contributions(self) -> DataFrame:

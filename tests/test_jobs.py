@@ -133,6 +133,20 @@ def test_orc_input_and_output_round_trip(spark, sf0001):
     assert spark.read.orc(f"{folder}/out_orc").count() == written.count()
 
 
+def test_command_lines_follow_the_default_format(spark, sf0001):
+    folder = scratch()
+    read_table(spark, sf0001, "app_runs").write.orc(f"{folder}/runs")
+    previous = spark.conf.get("spark.sql.sources.default")
+    spark.conf.set("spark.sql.sources.default", "orc")
+    try:
+        for job in (item_neighbors, neighbor_lists):
+            assert job.main([f"{folder}/runs", f"{folder}/out"]) == 0
+            written = spark.read.orc(f"{folder}/out").toPandas()
+            assert_same_rows(written, N.item_neighbors_query(spark, sf0001).toPandas())
+    finally:
+        spark.conf.set("spark.sql.sources.default", previous)
+
+
 def test_storing_writes_nothing_when_one_table_exists(spark):
     from affinity.sources import store_new_tables
 

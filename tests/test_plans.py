@@ -45,6 +45,20 @@ def test_hot_users_are_split_off_through_a_broadcast(neighbors_plan):
     assert "BroadcastExchange" in neighbors_plan
 
 
+def test_usage_log_is_shuffled_by_user_once(spark, sf0001, capsys):
+    # Without adaptive execution the plan shows reuse before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        N.item_neighbors_query(spark, sf0001).explain()
+        lines = capsys.readouterr().out.splitlines()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    shuffles = [line for line in lines if "+- Exchange hashpartitioning(user_id" in line]
+    # One shuffle of the rows, and one of the partial counts that find hot users.
+    assert len(shuffles) == 2, shuffles
+
+
 def test_event_window_reaches_the_scan(spark, sf0001, capsys):
     text = plan_text(C.offer_ctr_query(spark, sf0001), capsys)
     assert "GreaterThanOrEqual(show_ts" in text and "LessThan(show_ts" in text
