@@ -1,16 +1,20 @@
 """Conversations in reply order, from messages that quote each other.
 
-Quoted lines start with ``>``, once for each level. Every quoted passage is
-normalised and hashed, and so is what each message says itself; a passage
-with the hash of an earlier message of the conversation is a reply to it.
-The quotes are then removed, and each message gets its thread and its depth.
+Quoted lines start with ``>``, once for each level. What each message says
+itself is hashed as a whole, by lines and by short runs of words, and so is
+every quoted passage; a passage whose hashes an earlier message of the
+conversation holds is a reply to it, be it quoted whole, cut, wrapped anew or
+answered line by line. The quotes are then removed, and each message gets its
+thread and its depth.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -19,12 +23,46 @@ from pyspark.sql import functions as F
 from affinity.sources.workspace import materialize, new_work_dir
 
 _LEVEL = re.compile(r"(?:>[ \t]?)+")
-_PARSED = "own string, own_hash binary, quotes array<struct<level: int, hash: binary>>"
+_PARSED = "own string, own_hashes array<long>, quotes array<struct<level: int, passage: long, part: int, share: double, hash: long>>"
+# Runs of this many words are hashed; of this many neighbouring runs the least hash is kept.
+RUN_WORDS = 4
+RUN_WINDOW = 3
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def passage_hash(text: str) -> bytes:
-    """128-bit hash of a passage, whatever its case and white space."""
-    return xxhash.xxh3_128_digest(" ".join(text.lower().split()))
+def passage_hash(words: list[str]) -> int:
+    """64-bit hash of a passage's lowered words; compared within one conversation only."""
+    return int.from_bytes(xxhash.xxh3_64_digest(" ".join(words)), "big", signed=True)
+
+
+def run_hashes(words: list[str]) -> list[int]:
+    """Hashes of some runs of words, chosen by the words alone.
+
+    A passage of at least ``RUN_WORDS + RUN_WINDOW - 1`` words has some, and
+    every text that holds the passage has them too.
+    """
+    count = len(words) - RUN_WORDS + 1
+    if count < RUN_WINDOW:
+        return []
+    hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
+    runs = hashes[:count]
+    for place in range(1, RUN_WORDS):
+        runs = runs * _MULTIPLIER + hashes[place : place + count]
+    least = np.lib.stride_tricks.sliding_window_view(runs, RUN_WINDOW).min(axis=1)
+    return np.unique(least).view(np.int64).tolist()
+
+
+def passage_parts(text: str) -> list[dict[int, float]]:
+    """The hashes of a passage as a whole, of its lines and of its runs of words, each with its share."""
+    lines = [words for line in text.lower().split("\n") if (words := line.split())]
+    words = [word for line in lines for word in line]
+    if not words:
+        return []
+    by_line = defaultdict(float)
+    for line in lines:
+        by_line[passage_hash(line)] += sum(map(len, line)) / sum(map(len, words))
+    runs = run_hashes(words)
+    return [{passage_hash(words): 1.0}, by_line, dict.fromkeys(runs, 1 / max(1, len(runs)))]
 
 
 def parse_quotes(text: str | None) -> tuple[str, list[tuple[int, str]]]:
@@ -52,9 +90,14 @@ def _parsed(text: Column) -> Column:
         rows = []
         for text in texts:
             own, passages = parse_quotes(text)
-            quotes = [{"level": level, "hash": passage_hash(passage)} for level, passage in passages]
-            rows.append((own, passage_hash(own) if own else None, quotes))
-        return pd.DataFrame(rows, columns=["own", "own_hash", "quotes"], dtype="object")
+            quotes = [
+                {"level": level, "passage": next(iter(parts[0])), "part": part, "share": share, "hash": value}
+                for level, parts in ((level, passage_parts(passage)) for level, passage in passages)
+                for part, hashes in enumerate(parts)
+                for value, share in hashes.items()
+            ]
+            rows.append((own, list(set().union(*passage_parts(own))), quotes))
+        return pd.DataFrame(rows, columns=["own", "own_hashes", "quotes"], dtype="object")
 
     return parse(text)
 
@@ -67,11 +110,14 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     opened the thread, ``depth`` the number of replies in between. Sorted by
     ``conv_id, thread, depth, turn``, every message follows the one it answers.
 
-    A message answers the original of its least nested quote that has one:
-    the first earlier message of the conversation that says the same. Without
-    such a quote it opens a thread. A null conversation or turn links to
-    nothing; messages that share a turn share its thread, and repeated rows
-    stay.
+    A message answers the original of its least nested quote that has one.
+    A quote has one when earlier messages of the conversation say it as a
+    whole, or more than half of its lines or runs of words. Each of these
+    belongs to the first message that says it, and the latest of those is the
+    original: no message before it says all that is quoted. Part of a line is
+    found from six words on. Without such a quote a message opens a thread. A
+    null conversation or turn links to nothing; messages that share a turn
+    share its thread, and repeated rows stay.
     """
     folder = new_work_dir(messages.sparkSession, "quotes")
     parsed = materialize(
@@ -80,10 +126,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         ),
         f"{folder}/messages",
     )
-    # One original per passage, however often a conversation repeats it.
+    # One original per hash, however often a conversation repeats it.
     originals = materialize(
-        parsed.where("own_hash is not null and turn is not null")
-        .groupBy("conv_id", F.col("own_hash").alias("hash"))
+        parsed.where("turn is not null")
+        .select("conv_id", "turn", F.explode("own_hashes").alias("hash"))
+        .groupBy("conv_id", "hash")
         .agg(F.min("turn").alias("original")),
         f"{folder}/originals",
     )
@@ -91,6 +138,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     answered = (
         quoted.join(originals, ["conv_id", "hash"])
         .where("original < turn")
+        .distinct()  # repeated rows add nothing to a quote's share
+        .groupBy("conv_id", "turn", "level", "passage", "part")
+        .agg(F.sum("share").alias("share"), F.max("original").alias("original"))
+        .where("share > 0.5")
         .groupBy("conv_id", "turn")
         .agg(F.min(F.struct("level", F.negative("original").alias("latest"))).alias("best"))
         .select("conv_id", "turn", F.negative("best.latest").alias("reply_to"))

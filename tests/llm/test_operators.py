@@ -309,6 +309,21 @@ def test_quotes_order_conversations(spark):
     assert found[1, None] == (None, 0, None, "lost") and found[None, 1] == (1, 0, None, "")
 
 
+def test_parts_of_a_message_are_quotes_of_it(spark):
+    # Made-up messages. The first turns share a line with the quoted one.
+    long = "we could meet at the old harbour on friday or else at noon on the hill"
+    said = ["Hi all", "Hi all\nred\nblue\ngreen", f"{long}\nbring tea", "> Hi all\nbefore\n> what else\nafter it"]
+    quoting = {
+        "> red\nyes\n> blue\nno": 1, "> red\n\n> green\nok": 1, "> Hi all\n> red\n> blue\nok": 1,
+        "> at the old harbour\n> on friday or\nfine": 2, "> before\n>> what else\n> after it\nok": 3,
+        "> Hi all\n> this was said in quite another place\nhm": None,
+    }
+    rows = [(1, n, "user", text) for n, text in enumerate([*said, *quoting])]
+    messages = spark.createDataFrame(rows + rows[-1:], "conv_id long, turn int, role string, text string")
+    found = {r.turn: r.reply_to for r in link_quotes(messages).collect()}
+    assert [found[len(said) + n] for n in range(len(quoting))] == list(quoting.values())
+
+
 def test_long_threads_find_their_opening(spark):
     # Made-up messages, each quoting the one before.
     rows = [(1, n, "user", (f"> message {n - 1}\n" if n % 40 else "") + f"message {n}") for n in range(100)]
