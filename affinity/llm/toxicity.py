@@ -80,7 +80,7 @@ class TermMatcher:
         for stem in lexicon.stems:
             node = self._node(stem)
             self.open.add(node)
-            self.weights[node] = 0.5 if stem + "*" in lexicon.slight else 1.0
+            self.weights[node] = max(self.weights.get(node, 0.0), 0.5 if stem + "*" in lexicon.slight else 1.0)
         # A state holds the trie nodes a prefix may have reached, with the edits spent.
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
@@ -249,11 +249,14 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
             continue
         # Of stems that cover the same texts, the longest is the safest.
         stems.append([s for s in found_stems if s.startswith(stem) and support[s + "*"] >= 0.9 * most][-1])
-    lexicon = Lexicon(
-        tuple(sorted(w for w in words if not w.startswith(tuple(stems)))),
-        tuple(sorted(set(stems))),
-        slight=frozenset(term for term in support if evidence[term] < SURE_EVIDENCE),
-    )
+    slight = {term for term in support if evidence[term] < SURE_EVIDENCE}
+    sure = tuple(stem for stem in stems if stem + "*" not in slight)
+    if sure:
+        # A stem accepts no edit, so all forms of a sure one are terms too, on its evidence.
+        opened = F.exists(F.array(*map(F.lit, sure)), lambda stem: F.col("term").startswith(stem))
+        words |= {row.term for row in _word_counts(toxic).where(opened & ~F.col("term").endswith("*")).collect()}
+        slight = {term for term in slight if term.endswith("*") or not term.startswith(sure)}
+    lexicon = Lexicon(tuple(sorted(words)), tuple(sorted(set(stems))), slight=frozenset(slight))
     return replace(lexicon, harmless=frozenset(_lookalikes(other, lexicon)))
 
 

@@ -19,7 +19,7 @@ from affinity.llm.rules import apply_quality_rules
 from affinity.llm.simhash import BKTree, drop_near_duplicates, fingerprint_links, near_duplicates, text_fingerprint
 from affinity.llm.substrings import drop_repeated_passages, repeated_passages
 from affinity.llm.tokens import PieceCounter, count_tokens
-from affinity.llm.toxicity import Lexicon, TermMatcher, drop_toxic, fit_toxicity, score_toxicity
+from affinity.llm.toxicity import Lexicon, TermMatcher, drop_toxic, fit_toxicity, learn_lexicon, score_toxicity
 from affinity.llm.warc import read_archive, resolve_revisits, write_archive
 
 # Extra columns are named like columns that the operators use themselves.
@@ -270,6 +270,18 @@ def test_one_term_of_little_evidence_is_no_verdict(spark):
     assert predicted == {0: 1, 1: 0, 2: 0, 3: 1}
 
 
+def test_forms_of_a_stem_may_be_misspelled(spark):
+    # Harmless stand-ins for abusive terms; one form occurs a single time.
+    forms = ["badword", "badwort", "badworm", "badwork", "badwors"] * 12 + ["badworxyz"]
+    rows = [(f"{words(5, n)} {form} {words(5, n + 100)}", 1) for n, form in enumerate(forms)]
+    rows += [(words(10, n), 0) for n in range(200, 400)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert lexicon.stems == ("badwor",)
+    matcher = TermMatcher(lexicon)
+    assert all(matcher.match(word) for word in ("bdword", "badwwrd", "baadworm", "bdworxyz"))
+    assert matcher.match("badworthy") == 1 and not matcher.match("bdwrd")
+
+
 def test_quotation_counts_less_than_abuse(spark):
     # Harmless stand-ins for abusive terms.
     rows = [(1, "you badword and badword"), (2, 'he said "badword" once'), (3, "a badwerd and a bedword"), (4, None), (5, "")]
