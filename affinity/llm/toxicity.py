@@ -36,6 +36,9 @@ SURE_EVIDENCE = 100.0
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A term this long may be misspelled by one edit.
 MISSPELLED_LENGTH = 5
+# One misspelling of a term this long and of sure evidence is a verdict; shorter ones have more harmless neighbours.
+TELLING_LENGTH = 7
+TELLING_WEIGHT = 0.6
 WINDOW_WORDS = 6
 REMEMBERED_WORDS = 400_000
 QUOTE_MARKS = "\"'“”„‘’«»‹›"
@@ -70,12 +73,14 @@ class TermMatcher:
     def __init__(self, lexicon: Lexicon):
         self.harmless = lexicon.harmless
         self.children: list[dict[str, int]] = [{}]
-        self.edits: dict[int, int] = {}  # edits allowed where a whole term ends
+        self.misspelled: dict[int, float] = {}  # weight of one edit, where a term ends that may have one
         self.open: set[int] = set()  # nodes where a stem ends
         self.weights: dict[int, float] = {}
         for term in lexicon.terms:
             node = self._node(term)
-            self.edits[node] = int(len(term) >= MISSPELLED_LENGTH)
+            if len(term) >= MISSPELLED_LENGTH:
+                telling = len(term) >= TELLING_LENGTH and term not in lexicon.slight
+                self.misspelled[node] = TELLING_WEIGHT if telling else 0.5
             self.weights[node] = 0.5 if term in lexicon.slight else 1.0
         for stem in lexicon.stems:
             node = self._node(stem)
@@ -121,7 +126,10 @@ class TermMatcher:
         return following
 
     def match(self, word: str) -> float:
-        """1 for a term or an opened stem, 0.5 for a slight or misspelled one, else 0."""
+        """1 for a term or an opened stem, 0.5 for a slight or misspelled one, else 0.
+
+        A misspelled term that is long and sure weighs ``TELLING_WEIGHT``.
+        """
         number = self.start
         for character in word:
             following = self.steps[number].get(character)
@@ -132,8 +140,8 @@ class TermMatcher:
         for node, spent in self.states[number]:
             if not spent:
                 best = max(best, self.weights.get(node, 0.0))
-            elif spent <= self.edits.get(node, -1) and word not in self.harmless:
-                best = max(best, 0.5)
+            elif word not in self.harmless:
+                best = max(best, self.misspelled.get(node, 0.0))
         return best
 
 

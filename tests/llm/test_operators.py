@@ -282,6 +282,15 @@ def test_forms_of_a_stem_may_be_misspelled(spark):
     assert matcher.match("badworthy") == 1 and not matcher.match("bdwrd")
 
 
+def test_one_misspelling_of_a_sure_long_term_is_a_verdict(spark):
+    # Harmless stand-ins for abusive terms.
+    lexicon = Lexicon(("badword", "oddword", "vilest"), slight=frozenset({"oddword"}))
+    texts = ["so badwerd here", "so oddwerd here", "so vilast here", 'he said "badwerd" here']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    predicted = {r.doc_id: r.predicted for r in score_toxicity(docs, lexicon).collect()}
+    assert predicted == {0: 1, 1: 0, 2: 0, 3: 0}
+
+
 def test_quotation_counts_less_than_abuse(spark):
     # Harmless stand-ins for abusive terms.
     rows = [(1, "you badword and badword"), (2, 'he said "badword" once'), (3, "a badwerd and a bedword"), (4, None), (5, "")]
