@@ -1,7 +1,8 @@
 """Repeated passages, found by content-defined chunks.
 
 A gear hash rolls over the bytes of a text; where it falls below a threshold
-at the start of a word, a chunk ends. The hash depends only on the last 16
+at the start of a word, a chunk ends; in text written without spaces it may end
+at any character. The hash depends only on the last 16
 bytes, so a passage is cut alike wherever it stands, and an insertion shifts
 no later boundary. A chunk's first holder keeps it. Runs of chunks that
 others hold first are repeated passages; runs too short to be a passage, such
@@ -27,6 +28,11 @@ from affinity.sources.workspace import materialize, new_work_dir
 CHUNK_WORDS = 4
 CUT_CHANCE = 0.25
 PASSAGE_WORDS = 20
+# Words of more bytes, such as sentences written without spaces, are cut between
+# characters, at each with this chance, and count as one word for every so many bytes.
+LONG_WORD_BYTES = 30
+INNER_CUT_CHANCE = 1 / 16
+WORD_BYTES = 6
 # Random gear values, one per byte; the seed must not change between runs that share digests.
 _GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, dtype=np.uint16)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -48,7 +54,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_text(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte offsets ``starts`` and ``ends`` of a text's chunks, and their word counts.
 
-    Chunks start and end at words; white space between them belongs to none.
+    Chunks start and end at words, or at characters of long ones; white space
+    between them belongs to none.
     """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     space = _SPACE[data]
@@ -56,8 +63,19 @@ def chunk_text(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(firsts):
         return (np.empty(0, np.int64),) * 3
     lasts = np.flatnonzero(~space & np.r_[space[1:], True]) + 1
+    counts, chances = np.ones(len(firsts)), np.full(len(firsts), CUT_CHANCE)
+    is_long = lasts - firsts > LONG_WORD_BYTES
+    if is_long.any():
+        # Each character of a long word is a unit of its own.
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[firsts[is_long]], edges[lasts[is_long]] = 1, -1
+        inside = np.cumsum(edges[:-1]) > 0
+        inner = np.setdiff1d(np.flatnonzero(inside & (data & 0xC0 != 0x80)), firsts)
+        firsts, lasts = np.union1d(firsts, inner), np.union1d(lasts, inner)
+        counts = np.where(inside[firsts], (lasts - firsts) / WORD_BYTES, 1)
+        chances = np.where(np.isin(firsts, inner), INNER_CUT_CHANCE, CUT_CHANCE)
     # The hash of the bytes before a word decides whether a chunk starts there.
-    cuts = np.flatnonzero(gear_hashes(data)[lasts[:-1] - 1] < np.uint16(CUT_CHANCE * (1 << 16))) + 1
+    cuts = np.flatnonzero(gear_hashes(data)[lasts[:-1] - 1] < chances[1:] * (1 << 16)) + 1
     chosen, last = [0], 0
     for cut in cuts.tolist():
         if cut - last >= CHUNK_WORDS:
@@ -65,7 +83,8 @@ def chunk_text(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             last = cut
     begins = np.array(chosen)
     stops = np.r_[begins[1:], len(firsts)]
-    return firsts[begins], lasts[stops - 1], stops - begins
+    words = np.maximum(1, np.rint(np.add.reduceat(counts, begins))).astype(np.int64)
+    return firsts[begins], lasts[stops - 1], words
 
 
 def chunk_rows(docs: DataFrame) -> DataFrame:

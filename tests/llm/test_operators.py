@@ -153,6 +153,17 @@ def test_repeated_passages_are_cut_from_later_documents(docs):
     assert words(70, 8) not in cut[12].text and cut[12].n_chars == len(cut[12].text)
 
 
+def test_passages_without_spaces_are_found(spark):
+    # Made-up text of random characters.
+    pick = random.Random(3)
+    shared, before, after = ("".join(chr(pick.randrange(0x4E00, 0x9FFF)) for _ in range(n)) for n in (300, 90, 90))
+    docs = spark.createDataFrame([(1, shared), (2, shared), (3, before + shared + after)], "doc_id long, text string")
+    assert {(r.doc_id, r.first_doc_id) for r in repeated_passages(docs).collect()} == {(2, 1), (3, 1)}
+    left = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert set(left) == {1, 3} and left[1] == shared
+    assert left[3].startswith(before) and left[3].endswith(after) and len(left[3]) < 330
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archive_round_trip(spark, tmp_path, compression):
     # The second payload imitates the start of a record.
