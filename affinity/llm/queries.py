@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.llm.decontaminate import benchmark_passages
+from affinity.llm.divergence import source_divergence
+from affinity.llm.minhash import overlapping_documents
 from affinity.llm.mixing import mix_sources
 from affinity.llm.quality import score_quality
 from affinity.llm.rules import apply_quality_rules
@@ -65,3 +67,13 @@ def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicates(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def overlapping_documents_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: sets of three-word shingles that overlap in 85 % of their union."""
+    return overlapping_documents(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def source_divergence_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words diverge from the other sources of its language, and in which terms."""
+    return source_divergence(read_table(spark, folder, "documents"))
