@@ -39,6 +39,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH_SIZE = 64
 LIST_LIMIT = 40
+# Long lists that a class compares itself in: those of its smallest hashes.
+CENTRAL_LISTS = 8
 # Classes with at least this share of their retained hashes in long lists are searched exactly.
 COMMON_SHARE = 0.5
 # How far below the limit the estimate from a union's sketch may lie: over six standard deviations.
@@ -160,13 +162,12 @@ def _short_list_pairs(short_lists: DataFrame, percent: int, sketch_size: int) ->
     return overlaps.where(F.col("overlap") + F.col("common") >= enough).select("a", "b")
 
 
-def _central_pairs(long_lists: DataFrame, percent: int) -> DataFrame:
-    """Each class of a long list beside the list's central one: that with the most frequent hashes."""
-    weights = long_lists.groupBy("node").agg(F.sum("members").alias("weight"))
-    weighted = long_lists.join(weights, "node")
+def _central_pairs(long_lists: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Each crowded class beside the central one of its long lists: that with the most frequent hashes."""
+    few = long_lists.where(F.col("place") < CENTRAL_LISTS).select("node", "value").join(crowded, "node")
     centre = F.max(F.struct("weight", "node", "size")).alias("centre")
-    centres = weighted.groupBy("value").agg(centre).select("value", "centre.node", "centre.size").toDF("value", "b", "size_b")
-    pairs = long_lists.join(centres, "value").where(F.col("node") != F.col("b")).where(_sizes_fit("size", "size_b", percent))
+    centres = few.groupBy("value").agg(centre).select("value", "centre.node", "centre.size").toDF("value", "b", "size_b")
+    pairs = few.join(centres, "value").where(F.col("node") != F.col("b")).where(_sizes_fit("size", "size_b", percent))
     return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
@@ -286,27 +287,29 @@ def overlapping_documents(
 
 def _links(texts: DataFrame, classes: DataFrame, folder: str, shingle_words: int, percent: int, sketch_size: int) -> DataFrame:
     """Links ``a, b`` between classes that connect all groups."""
-    retained = classes.select("node", "size", F.explode("sketch").alias("value"))
+    retained = classes.select("node", "size", F.posexplode("sketch").alias("place", "value"))
     held = materialize(
         retained.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), f"{folder}/lists"
     )
     shared = materialize(retained.join(held, "value"), f"{folder}/shared")
     long_lists = shared.where(F.col("members") > LIST_LIMIT)
-    common = long_lists.groupBy("node").agg(F.count(F.lit(1)).alias("common"), F.max("size").alias("size"))
-    short_lists = shared.where(F.col("members") <= LIST_LIMIT).join(common.drop("size"), "node", "left").fillna(0, ["common"])
+    common = long_lists.groupBy("node").agg(
+        F.count(F.lit(1)).alias("common"), F.max("size").alias("size"), F.sum("members").alias("weight")
+    )
+    short_lists = shared.where(F.col("members") <= LIST_LIMIT).join(common.select("node", "common"), "node", "left").fillna(0, ["common"])
     crowded = materialize(
-        common.where(F.col("common") >= F.least("size", F.lit(sketch_size)) * COMMON_SHARE).select("node"), f"{folder}/crowded"
+        common.where(F.col("common") >= F.least("size", F.lit(sketch_size)) * COMMON_SHARE).drop("common"), f"{folder}/crowded"
     )
-    central = _central_pairs(long_lists.join(crowded, "node", "left_semi"), percent)
+    central = _central_pairs(long_lists, crowded, percent)
     pairs = materialize(
         _short_list_pairs(short_lists, percent, sketch_size).unionByName(central).distinct(), f"{folder}/pairs"
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded.select("node")).distinct()
     keys = classes.select("node", "size", "id_key", "text_key").join(wanted, "node", "left_semi")
     sets = materialize(_full_sets(texts, keys, shingle_words), f"{folder}/sets")
     links = materialize(_checked(pairs, sets, percent, sketch_size), f"{folder}/links")
     if crowded.isEmpty():
         return links
-    rooted = materialize(_with_roots(crowded, links), f"{folder}/crowded-roots")
+    rooted = materialize(_with_roots(crowded.select("node"), links), f"{folder}/crowded-roots")
     more = materialize(exact_candidates(sets.join(rooted, "node"), percent), f"{folder}/more-pairs")
     return links.unionByName(_checked(more, sets, percent, sketch_size))
