@@ -4,7 +4,9 @@ Every document first enters as often as its source's target allows in whole
 copies. The fraction left is its inclusion probability for one more copy. The
 cube method settles these fractions: it moves the probabilities of a few
 documents at a time along directions that leave the expected words and
-documents of the source unchanged, until each is 0 or 1. Blocks of documents
+documents of the source unchanged, until each is 0 or 1. Which way it moves is
+drawn so that every document keeps its probability; the draws are hashes of
+the rows, so reruns agree. Blocks of documents
 do this on their own and in parallel; the few documents left open by each
 block meet again in fewer blocks, until one small landing problem per source
 remains.
@@ -16,7 +18,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.llm.text import document_keys, packed_rows, word_total
@@ -47,10 +49,13 @@ def source_targets(sizes: list[int], weights: list[float], most: int = MOST_COPI
     return targets
 
 
-def flight(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def flight(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Move chances to 0 or 1 while their sum and their sum of sizes stay; up to two stay open.
 
     Three open documents always leave one direction that changes neither sum.
+    ``draws`` are even numbers from 0 to 1, one per document. Of the two ways
+    along a direction the shorter one is the likelier, so that each chance
+    stays what it is on average.
     """
     chances = chances.copy()
     active: list[int] = []
@@ -60,14 +65,24 @@ def flight(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
             continue
         a, b, c = (float(sizes[i]) for i in active)
         move = (b - c, c - a, a - b) if a != b or b != c else (1.0, -1.0, 0.0)
-        # The longest step that keeps all three within 0 and 1 settles at least one.
-        step = min((1 - chances[i]) / m if m > 0 else chances[i] / -m for i, m in zip(active, move) if m)
+        # The longest steps that keep all three within 0 and 1; either settles at least one.
+        ahead = min((1 - chances[i]) / m if m > 0 else chances[i] / -m for i, m in zip(active, move) if m)
+        back = min(chances[i] / m if m > 0 else (1 - chances[i]) / -m for i, m in zip(active, move) if m)
+        step = ahead if draws[new] * (ahead + back) < back else -back
         for i, m in zip(active, move):
             chances[i] = min(1.0, max(0.0, chances[i] + step * m))
         active = [i for i in active if _OPEN < chances[i] < 1 - _OPEN]
     return chances
 
 
+def draws_of(hashes: np.ndarray, step: int) -> np.ndarray:
+    """An even number from 0 to 1 for each 64-bit hash, another one in each ``step``."""
+    mixed = hashes.astype(np.int64).view(np.uint64) + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return (mixed >> np.uint64(11)) / float(1 << 53)
+
+
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Settle the documents still open so that the words come closest to their expectation."""
     chances = chances.copy()
@@ -78,7 +93,7 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.rint(chances)
 
 
-def _settle(last: bool):
+def _settle(step: int, last: bool):
     """One flight over a block's rows; the last one lands too."""
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
@@ -87,7 +102,7 @@ def _settle(last: bool):
             ["size", "order", "id_key", "text_key"], ascending=[False, True, True, True], ignore_index=True
         )
         sizes = block["size"].to_numpy(float)
-        chances = flight(block["chance"].to_numpy(float), sizes)
+        chances = flight(block["chance"].to_numpy(float), sizes, draws_of(block["order"].to_numpy(), step))
         return block.assign(chance=land(chances, sizes) if last else chances)
 
     return run
@@ -108,12 +123,14 @@ def _plan(spark: SparkSession, sized: DataFrame, weights: tuple[float, ...]) ->
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+) -> DataFrame:
     """How often the mix takes each row of ``docs``.
 
-    ``doc_id, size, source_size, target, taken, copies, id_key, text_key``:
+    ``doc_id, size, source_size, target, taken, copies, source, id_key, text_key``:
     sizes are words, ``taken`` is ``copies`` times ``size``. Sources take
-    ``weights`` in turn. The choice depends only on the rows, so reruns agree.
+    ``weights`` in turn. The choice depends only on the rows and ``seed``, so reruns agree.
     A text without words has size 0; its copies change no total.
     """
     spark = docs.sparkSession
@@ -127,7 +144,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, bl
         .drop(plan["source"])
         .withColumn("whole", F.floor(share).cast("long"))
         .withColumn("chance", share - F.col("whole"))
-        .withColumn("order", F.xxhash64("id_key", "text_key"))
+        .withColumn("order", F.xxhash64("id_key", "text_key", F.lit(seed)))
     )
     shape = rows.schema
     settled, rows_left = None, sized.count()
@@ -138,7 +155,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, bl
         blocks = 1 if rows_left <= block_documents else min(-(-2 * rows_left // block_documents), -(-blocks // 2))
         last = blocks == 1
         block = F.pmod(F.xxhash64("order", F.lit(step)), F.lit(blocks))
-        moved = rows.groupBy("source", block).applyInPandas(_settle(last), shape)
+        moved = rows.groupBy("source", block).applyInPandas(_settle(step, last), shape)
         moved = materialize(moved, f"{folder}/settled-{step}")
         is_open = F.col("chance").between(_OPEN, 1 - _OPEN)
         done = moved.where(~is_open)
@@ -149,7 +166,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, bl
         rows_left, step = rows.count(), step + 1
     copies = F.col("whole") + F.round("chance").cast("long")
     return settled.withColumn("copies", copies).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "id_key", "text_key"
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source", "id_key", "text_key"
     )
 
 
@@ -159,6 +176,19 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     Documents that the mix leaves out are not in the result. A column of
     ``docs`` named ``copies`` gives way to the mix's own.
     """
-    taken = mix_sources(docs, weights).where("copies > 0").groupBy("id_key", "text_key").agg(F.max("copies").alias("copies"))
+    # Equal rows have equal keys; the first of them gets the largest number of copies, and so on.
+    keys = ["id_key", "text_key", "source_key"]
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("copies")))
+
+    def source_key(source: Column) -> Column:
+        return F.xxhash64(source.isNull(), source.cast("string")).alias("source_key")
+
+    taken = mix_sources(docs, weights).select("id_key", "text_key", source_key(F.col("source")), "copies").withColumn("nth", nth)
+    packed = packed_rows(docs).withColumn("source_key", source_key(F.col("row.source"))).withColumn("copies", F.lit(0))
     names = [c for c in docs.columns if c.lower() != "copies"]
-    return packed_rows(docs).join(taken, ["id_key", "text_key"]).select(*(F.col(f"row.`{c}`").alias(c) for c in names), "copies")
+    return (
+        packed.withColumn("nth", nth)
+        .drop("copies")
+        .join(taken.where("copies > 0"), [*keys, "nth"])
+        .select(*(F.col(f"row.`{c}`").alias(c) for c in names), "copies")
+    )

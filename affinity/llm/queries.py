@@ -45,7 +45,7 @@ def toxicity_scores_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix_query(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes of each document."""
-    return mix_sources(read_table(spark, folder, "documents")).drop("id_key", "text_key")
+    return mix_sources(read_table(spark, folder, "documents")).drop("source", "id_key", "text_key")
 
 
 def benchmark_passages_query(spark: SparkSession, folder: str) -> DataFrame:

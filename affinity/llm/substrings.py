@@ -4,9 +4,14 @@ A gear hash rolls over the bytes of a text; where it falls below a threshold
 at the start of a word, a chunk ends; in text written without spaces it may end
 at any character. The hash depends only on the last 16
 bytes, so a passage is cut alike wherever it stands, and an insertion shifts
-no later boundary. A chunk's first holder keeps it. Runs of chunks that
-others hold first are repeated passages; runs too short to be a passage, such
-as common phrases, are left alone.
+no later boundary.
+
+Each chunk opens a stretch, the chunks from it on until they have the words of
+a passage, and closes another one, counted back from it. Stretches are deduplicated by the digests of their chunks, and their
+first holder keeps them. Those that stand in an earlier place are repeated, and
+overlapping ones form one passage. So every part of a passage was held
+before within a stretch as long as a passage must be; common phrases, and
+texts pieced together from shorter bits, are left alone.
 """
 
 from __future__ import annotations
@@ -87,74 +92,88 @@ def chunk_text(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return firsts[begins], lasts[stops - 1], words
 
 
-def chunk_rows(docs: DataFrame) -> DataFrame:
-    """One row per chunk: ``doc_id, id_key, text_key, at, start, size, words, digest``."""
+def _stretches(text: str | None, passage_words: int) -> tuple[np.ndarray, list[bytes]]:
+    """``start, end, before, after`` of each stretch of a text, and the stretches' digests.
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Offsets are in bytes; ``before`` and ``after`` count the words of the text up to its ends.
+    """
+    starts, ends, words = chunk_text(text)
+    data = (text or "").encode("utf-8", "replace")
+    chunks = b"".join(xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+    after = np.cumsum(words)
+    before = after - words
+    opened = np.stack([np.arange(len(after)), np.searchsorted(after, before + passage_words)])
+    closed = np.stack([np.searchsorted(before, after - passage_words, "right") - 1, np.arange(len(after))])
+    both = np.concatenate([opened[:, opened[1] < len(after)], closed[:, after >= passage_words]], axis=1)
+    first, last = np.unique(both, axis=1)
+    digests = [xxhash.xxh3_128_digest(chunks[16 * a : 16 * b + 16]) for a, b in zip(first.tolist(), last.tolist())]
+    return np.stack([starts[first], ends[last], before[first], after[last]]).astype(np.int32), digests
+
+
+def stretch_rows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """One row per stretch: ``doc_id, id_key, text_key, start, end, before, after, digest_a, digest_b``."""
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for offset in range(0, whole.num_rows, _ROWS_AT_ONCE):
                 batch = whole.slice(offset, _ROWS_AT_ONCE)
-                rows, parts, digests = [], [], []
+                rows, places, digests = [], [], []
                 for row, text in enumerate(batch.column("text")):
-                    text = text.as_py()
-                    starts, ends, words = chunk_text(text)
-                    data = (text or "").encode("utf-8", "replace")
-                    digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                    rows.append(np.full(len(starts), row))
-                    parts.append(np.stack([np.arange(len(starts)), starts, ends - starts, words]))
+                    place, found = _stretches(text.as_py(), passage_words)
+                    digests += found
+                    rows.append(np.full(len(found), row))
+                    places.append(place)
                 which = pa.array(np.concatenate(rows))
-                at, start, size, words = np.concatenate(parts, axis=1).astype(np.int32)
-                keys = [batch.column(name).take(which) for name in ("doc_id", "id_key", "text_key")]
+                pairs = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                names = ["doc_id", "id_key", "text_key"]
+                columns = [batch.column(name).take(which) for name in names]
+                columns += [pa.array(values) for values in (*np.concatenate(places, axis=1), pairs[:, 0], pairs[:, 1])]
                 yield pa.RecordBatch.from_arrays(
-                    [*keys, pa.array(at), pa.array(start), pa.array(size), pa.array(words), pa.array(digests, pa.binary())],
-                    names=["doc_id", "id_key", "text_key", "at", "start", "size", "words", "digest"],
+                    columns, names=[*names, "start", "end", "before", "after", "digest_a", "digest_b"]
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *document_keys(), "text").mapInArrow(
-        chunks,
-        "doc_id long, id_key long, text_key long, at int, start int, size int, words int, digest binary",
+        stretches,
+        "doc_id long, id_key long, text_key long, start int, end int, before int, after int, digest_a long, digest_b long",
     )
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """One row per repeated passage of ``docs``, in the documents that repeat it.
 
-    ``doc_id``; ``first_doc_id``, a document that holds it first; ``start``
-    and ``size`` in bytes of the UTF-8 text; ``words``; ``id_key, text_key``
-    identify the document (``text.document_keys``). Of a chunk's holders the
-    one with the smallest id, then text key, then place is first. Rows equal
-    in id and text are one document here. Null and empty texts hold nothing.
+    ``doc_id``; ``first_doc_id``, the document that holds its first
+    ``passage_words`` words first; ``start`` and ``size`` in bytes of the UTF-8
+    text; ``words``; ``id_key, text_key`` identify the document
+    (``text.document_keys``). Of a stretch's holders the one with the smallest
+    id, then text key, then place is first. Rows equal in id and text are one
+    document here. Null and empty texts hold nothing.
     """
     folder = new_work_dir(docs.sparkSession, "substrings")
-    chunks = materialize(chunk_rows(docs), f"{folder}/chunks")
-    place = F.struct("id_key", "text_key", "at", "doc_id")
-    # Counted per digest map-side, so a frequent chunk is a few rows here.
-    firsts = (
-        chunks.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last")
-        .select("digest", "first")
-    )
-    # Written, so that adaptive execution can split a frequent chunk's rows in the join.
-    firsts = materialize(firsts, f"{folder}/firsts")
-    later = chunks.join(firsts, "digest").where(
-        "(id_key, text_key, at) <> (first.id_key, first.text_key, first.at)"
+    stretches = materialize(stretch_rows(docs, passage_words), f"{folder}/stretches")
+    digest = ["digest_a", "digest_b"]
+    # Most stretches occur once; only the others carry their places further.
+    often = stretches.groupBy(*digest).agg(F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
+    repeated = materialize(stretches.join(often, digest), f"{folder}/repeated")
+    place = F.struct("id_key", "text_key", "start", "doc_id")
+    # Written, so that adaptive execution can split a frequent stretch's rows in the join.
+    firsts = materialize(repeated.groupBy(*digest).agg(F.min(place).alias("first")), f"{folder}/firsts")
+    later = repeated.join(firsts, digest).where(
+        "(id_key, text_key, start) <> (first.id_key, first.text_key, first.start)"
     )
-    # Neighbouring chunks of a document differ from their rank by the same number.
-    rank = F.dense_rank().over(Window.partitionBy("id_key", "text_key").orderBy("at"))
-    # Copies of a row repeat each chunk equally often.
-    copies = F.count(F.lit(1)) / (F.max("at") - F.min("at") + 1)
+    document = Window.partitionBy("id_key", "text_key").orderBy("start", "end")
+    reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") < reached, 0).otherwise(1)
     return (
-        later.withColumn("run", F.col("at") - rank)
-        .groupBy("id_key", "text_key", "run")
+        later.withColumn("opens", opens)
+        .withColumn("passage", F.sum("opens").over(document.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id_key", "text_key", "passage")
         .agg(
             F.min("doc_id").alias("doc_id"),
-            F.min_by("first.doc_id", "at").alias("first_doc_id"),
+            F.min_by("first.doc_id", "start").alias("first_doc_id"),
             F.min("start").alias("start"),
-            (F.max(F.col("start") + F.col("size")) - F.min("start")).alias("size"),
-            F.round(F.sum("words") / copies).cast("long").alias("words"),
+            (F.max("end") - F.min("start")).alias("size"),
+            (F.max("after") - F.min("before")).cast("long").alias("words"),
         )
-        .where(F.col("words") >= passage_words)
         .select("doc_id", "first_doc_id", "start", "size", "words", "id_key", "text_key")
     )
 

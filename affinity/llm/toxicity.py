@@ -6,8 +6,9 @@ The automaton that accepts all words within one edit of a term is walked
 together with the trie, one character at a time; its states are built when a
 word first needs them and kept, so most words end after a few look-ups.
 
-What a hit counts depends on the words around it: further hits raise it,
-quotation marks and reporting verbs lower it.
+What a hit counts depends on the words around it: further hits nearby raise it,
+standing between paired quotation marks lowers it, and a reporting verb next to
+such a quotation lowers it further.
 """
 
 from __future__ import annotations
@@ -41,7 +42,10 @@ TELLING_LENGTH = 7
 TELLING_WEIGHT = 0.6
 WINDOW_WORDS = 6
 REMEMBERED_WORDS = 400_000
-QUOTE_MARKS = "\"'“”„‘’«»‹›"
+# Apostrophes are no quotation marks.
+QUOTE_MARKS = frozenset('"“”„«»‹›')
+# Marks further apart are taken for unpaired ones.
+QUOTED_WORDS = 60
 REPORTING = frozenset(
     "said says wrote called quoted quote term word sagte schrieb nannte zitat wort dit écrit mot dijo llamó palabra".split()
 )
@@ -145,23 +149,41 @@ class TermMatcher:
         return best
 
 
+def quotations(words: list[str]) -> list[tuple[int, int]]:
+    """First and last word of each quotation: from a word that opens with a mark to the next that ends with one."""
+    found, opened = [], None
+    for at, word in enumerate(words):
+        if QUOTE_MARKS.isdisjoint(word):
+            continue
+        inner = bare(word)
+        before = word[: word.find(inner)] if inner else ""
+        after = word[word.find(inner) + len(inner) :] if inner else ""
+        if not QUOTE_MARKS.isdisjoint(before) or (not inner and opened is None):
+            opened = at
+            if not inner:
+                continue
+        if opened is not None and (not inner or not QUOTE_MARKS.isdisjoint(after)):
+            if at - opened <= QUOTED_WORDS:
+                found.append((opened, at))
+            opened = None
+    return found
+
+
 def context_score(words: list[str], hits: dict[str, float]) -> float:
     """Toxicity of one text from its lowered words and those of them that hit."""
     places = [i for i, word in enumerate(words) if word in hits]
+    quoted = {i for first, last in quotations(words) for i in range(first, last + 1)}
     total = 0.0
     for at, place in enumerate(places):
-        window = words[max(0, place - WINDOW_WORDS) : place + WINDOW_WORDS + 1]
         weight = 1.2 * hits[words[place]]
         near = (at > 0 and place - places[at - 1] <= WINDOW_WORDS) or (
             at + 1 < len(places) and places[at + 1] - place <= WINDOW_WORDS
         )
         if near:
             weight *= 1.5
-        marked = any(word[0] in QUOTE_MARKS for word in window[: WINDOW_WORDS + 1]) and any(
-            word.rstrip(".,;:!?")[-1:] in QUOTE_MARKS for word in window[-WINDOW_WORDS - 1 :] if len(word) > 1
-        )
-        if marked or any(bare(word) in REPORTING for word in window):
-            weight *= 0.3
+        if place in quoted:
+            window = words[max(0, place - WINDOW_WORDS) : place + WINDOW_WORDS + 1]
+            weight *= 0.3 if any(bare(word) in REPORTING for word in window) else 0.5
         total += weight
     return 1 - math.exp(-total)
 

@@ -7,19 +7,20 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from affinity.llm.decontaminate import benchmark_passages, drop_contaminated
-from affinity.llm.mixing import mix_sources, mixed_documents, source_targets
+from affinity.llm.mixing import draws_of, flight, mix_sources, mixed_documents, source_targets
 from affinity.llm.quality import isotonic, score_quality
 from affinity.llm.quotes import link_quotes
 from affinity.llm.rules import apply_quality_rules
 from affinity.llm.simhash import BKTree, drop_near_duplicates, fingerprint_links, near_duplicates, text_fingerprint
 from affinity.llm.substrings import drop_repeated_passages, repeated_passages
 from affinity.llm.tokens import PieceCounter, count_tokens
-from affinity.llm.toxicity import Lexicon, TermMatcher, drop_toxic, fit_toxicity, learn_lexicon, score_toxicity
+from affinity.llm.toxicity import Lexicon, TermMatcher, context_score, drop_toxic, fit_toxicity, learn_lexicon, score_toxicity
 from affinity.llm.warc import read_archive, resolve_revisits, write_archive
 
 # Extra columns are named like columns that the operators use themselves.
@@ -153,6 +154,22 @@ def test_repeated_passages_are_cut_from_later_documents(docs):
     assert words(70, 8) not in cut[12].text and cut[12].n_chars == len(cut[12].text)
 
 
+def test_passages_stand_whole_in_an_earlier_place(spark):
+    pick = random.Random(8)
+    texts = [words(pick.randint(30, 200), n).split() for n in range(60)]
+    pieces = [texts[n][:15] + texts[n + 1][5:20] for n in range(0, 20, 2)]  # two bits, each shorter than a passage
+    copied = [words(40, 900 + n).split() + texts[n][3:] + words(40, 950 + n).split() for n in range(40, 60)]
+    rows = [(n, " ".join(t)) for n, t in enumerate(texts + pieces + copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = {n: f" {t} " for n, t in rows}
+    found = repeated_passages(docs).collect()
+    for r in found:
+        passage = held[r.doc_id][1 + r.start : 1 + r.start + r.size]
+        assert r.first_doc_id < r.doc_id and f" {passage} " in held[r.first_doc_id] and len(passage.split()) == r.words >= 20
+    long = {n for n in range(40, 60) if len(texts[n]) > 53}
+    assert {r.first_doc_id for r in found} >= long and not {r.doc_id for r in found} & set(range(60, 70))
+
+
 def test_passages_without_spaces_are_found(spark):
     # Made-up text of random characters.
     pick = random.Random(3)
@@ -243,9 +260,9 @@ def test_mix_meets_its_targets_and_repeats(spark):
     pick = random.Random(4)
     rows = [(i, words(pick.randint(0, 60), i), "abc"[i % 7 % 3]) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mix = mix_sources(docs, block_documents=200).drop("id_key", "text_key")
+    mix = mix_sources(docs, block_documents=200).drop("source", "id_key", "text_key")
     first = mix.collect()
-    assert sorted(first) == sorted(mix_sources(docs.repartition(5), block_documents=200).drop("id_key", "text_key").collect())
+    assert sorted(first) == sorted(mix_sources(docs.repartition(5), block_documents=200).drop("source", "id_key", "text_key").collect())
     assert len(first) == 3000 and all(r.taken == r.copies * r.size and 0 <= r.copies <= 3 for r in first)
     taken = Counter()
     for r in first:
@@ -253,6 +270,24 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert len(taken) == 3 and all(abs(n - target) <= 60 for target, n in taken.items())
 
 
+def test_documents_are_taken_at_their_chances():
+    sizes = np.random.default_rng(1).integers(1, 2000, 300).astype(float)
+    sizes[0] = 50_000
+    hashes = np.random.default_rng(2).integers(-(2**63), 2**63 - 1, 300)
+    chances = np.linspace(0.1, 0.9, 300)
+    taken = sum(flight(chances, sizes, draws_of(hashes, step)) for step in range(4000)) / 4000
+    assert np.abs(taken - chances).max() < 0.04 and abs(taken @ sizes - chances @ sizes) < 1
+
+
+def test_repeated_rows_take_the_words_of_the_mix(spark):
+    rows = [(i % 700, words(5 + i % 700 % 50, i % 700), "ab"[i % 700 % 2], i) for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
+    wanted = mix_sources(docs).agg(F.sum("taken")).first()[0]
+    mixed = mixed_documents(docs)
+    assert mixed.agg(F.sum(F.size(F.split("text", " ")) * F.col("copies"))).first()[0] == wanted
+    assert mixed.count() == mixed.select("n").distinct().count()
+
+
 def one_edit(a: str, b: str) -> bool:
     """Whether two words are at most one insertion, deletion or substitution apart."""
     if abs(len(a) - len(b)) > 1:
@@ -310,6 +345,18 @@ def test_quotation_counts_less_than_abuse(spark):
     assert score[1] > score[3] >= 0.5 > score[2] > score[4] == score[5] == 0
 
 
+def test_abuse_beside_quotation_marks_is_abuse():
+    # Made-up sentences with a harmless stand-in for an abusive term.
+    abuse = [
+        'you badword he has "no idea" at all of what is said here', '"five" six seven badword eight "nine"',
+        "the man said hello you badword go away", "it's the badword's 'badword o'clock'", 'a 5" screen you badword',
+    ]
+    quotation = ['he called her a "badword" then', 'he wrote: "you are a badword, sir" and left', "« un badword »", '" badword "']
+    hits = {word: 1.0 for text in abuse + quotation for word in text.split() if "badword" in word}
+    assert all(context_score(text.split(), hits) >= 0.5 for text in abuse)
+    assert all(context_score(text.split(), hits) < 0.5 for text in quotation)
+
+
 def test_learned_scores_hold_on_held_out_rows(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs, marks = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
