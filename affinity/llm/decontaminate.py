@@ -1,11 +1,12 @@
 """Benchmark passages in a corpus, by SimHash windows and a Hamming index.
 
 Windows of an item's own size are laid over a text where it shares one of the
-item's rarer shingles; a window as similar as asked always does. Each window's
-fingerprint is looked up in an index of the items' fingerprints: cut into one
+item's rarer shingles; a window that overlaps an item as asked always does. Each
+window's fingerprint is looked up among the fingerprints of items whose length
+can still reach that overlap. They are indexed in blocks of bits: cut into one
 more block than bits may differ, two fingerprints within the radius agree in
 some block, so none is missed. The items found are verified by the exact
-similarity of their weighted shingles.
+overlap of their weighted shingles.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
-# Differing bits that a window may have. Shingle sets of similarity 0.8 differ
+OVERLAP = 0.8
+# Differing bits that a window may have. Shingle sets that overlap by 0.8 differ
 # in about 9 of 64 bits, seldom in more than twice as many.
 RADIUS = 20
 # Items are handled in blocks of about this many bytes, each a closure small enough for every task.
@@ -49,7 +50,7 @@ class HammingIndex:
     """Finds all fingerprints within a radius by blocks of bits that must agree."""
 
     def __init__(self, prints: list[int], radius: int = RADIUS):
-        self.prints, self.radius = prints, radius
+        self.prints, self.radius = np.array(prints, np.uint64), radius
         edges = [_BITS * i // (radius + 1) for i in range(radius + 2)]
         self.blocks = [(a, (1 << (b - a)) - 1) for a, b in zip(edges, edges[1:])]
         self.tables: list[dict[int, list[int]]] = [defaultdict(list) for _ in self.blocks]
@@ -57,15 +58,16 @@ class HammingIndex:
             for (shift, mask), table in zip(self.blocks, self.tables):
                 table[value >> shift & mask].append(number)
 
-    def near(self, value: int) -> set[int]:
+    def near(self, value: int) -> list[int]:
         """Numbers of the fingerprints within the radius of ``value``."""
         found: set[int] = set()
         for (shift, mask), table in zip(self.blocks, self.tables):
             found.update(table.get(value >> shift & mask, ()))
-        return {n for n in found if (self.prints[n] ^ value).bit_count() <= self.radius}
+        numbers = np.array(sorted(found), np.int64)
+        return numbers[np.bitwise_count(self.prints[numbers] ^ np.uint64(value)) <= self.radius].tolist()
 
 
-def weighted_similarity(a: Counter, b: Counter) -> float:
+def weighted_overlap(a: Counter, b: Counter) -> float:
     """Shared weight over total weight of two shingle counts."""
     shared = sum(min(n, b[s]) for s, n in a.items() if s in b)
     return shared / (sum(a.values()) + sum(b.values()) - shared)
@@ -74,8 +76,8 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 class PassageFinder:
     """Finds the passages of a set of items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY, radius: int = RADIUS):
-        self.similarity = similarity
+    def __init__(self, items: list[tuple[int, str]], overlap: float = OVERLAP, radius: int = RADIUS):
+        self.overlap = overlap
         self.words = [text.lower().split() for _, text in items]
         self.ids = [item_id for item_id, _ in items]
         self.counts = [Counter(shingles(words)) for words in self.words]
@@ -85,24 +87,39 @@ class PassageFinder:
             self._place(words)
         # Items shorter than a shingle are looked up by all their words.
         self.sizes = sorted({min(SHINGLE_WORDS, len(words)) for words in self.words if words})
-        self.index = HammingIndex([majority(bit_rows(shingles(words))) if words else 0 for words in self.words], radius)
+        # One index per number of shingles, beside the items it holds.
+        lengths = defaultdict(list)
+        for number, words in enumerate(self.words):
+            lengths[len(shingles(words))].append(number)
+        self.indexes = {
+            length: (numbers, HammingIndex([majority(bit_rows(shingles(self.words[n]))) for n in numbers], radius))
+            for length, numbers in lengths.items()
+            if length
+        }
 
     def _place(self, words: list[str]) -> None:
         """Remember those shingles of an item that lead to it.
 
-        A window as similar as asked lacks at most ``1 - similarity`` of the
+        A window that overlaps as asked lacks at most ``1 - overlap`` of the
         item's shingles, so twice that many and one more always lead there,
         even past an edit. Those with the longest words are the rarest, and a
         text without any of these words needs no look-up.
         """
         longest = [(max(map(len, shingle.split())), at, shingle) for at, shingle in enumerate(shingles(words))]
         longest.sort(key=lambda entry: (-entry[0], entry[1]))
-        for _, at, shingle in longest[: int(2 * (1 - self.similarity) * len(longest)) + 1]:
+        for _, at, shingle in longest[: int(2 * (1 - self.overlap) * len(longest)) + 1]:
             self.places[shingle].add((at, len(words)))
             self.anchors.add(max(shingle.split(), key=len))
 
+    def near(self, own: list[str]) -> Iterator[int]:
+        """Numbers of the items near a window of shingles and long enough, but not too long, to overlap it as asked."""
+        value = majority(bit_rows(own))
+        for length, (numbers, index) in self.indexes.items():
+            if min(length, len(own)) >= self.overlap * max(length, len(own)):
+                yield from (numbers[n] for n in index.near(value))
+
     def find(self, text: str) -> dict[int, tuple[float, int, int]]:
-        """``item_id: (similarity, first word, words)`` of the best window for each item found."""
+        """``item_id: (overlap, first word, words)`` of the best window for each item found."""
         words = text.lower().split()
         anchors = self.anchors.intersection(words)
         if not anchors:
@@ -118,11 +135,11 @@ class PassageFinder:
         for start, end in sorted(windows):
             own = shingles(words[start:end])
             counts = Counter(own)
-            for number in self.index.near(majority(bit_rows(own))):
-                similarity = weighted_similarity(counts, self.counts[number])
+            for number in self.near(own):
+                overlap = weighted_overlap(counts, self.counts[number])
                 item = self.ids[number]
-                if similarity >= self.similarity and similarity > best.get(item, (0,))[0]:
-                    best[item] = (similarity, start, end - start)
+                if overlap >= self.overlap and overlap > best.get(item, (0,))[0]:
+                    best[item] = (overlap, start, end - start)
         return best
 
 
@@ -136,45 +153,45 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield [(row.item_id, row.text) for row in rows]
 
 
-def benchmark_passages(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, item_id, similarity, first_word, words`` for each item found in a document.
+def benchmark_passages(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP) -> DataFrame:
+    """``doc_id, item_id, overlap, first_word, words`` for each item found in a document.
 
     The best window per document and item. Null and empty texts and items
     match nothing; repeated rows of ``docs`` repeat their findings. Items are
     the smaller side; however many there are, all are tried, in blocks.
     """
-    schema = "doc_id long, item_id long, similarity double, first_word long, words long"
+    schema = "doc_id long, item_id long, overlap double, first_word long, words long"
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _item_blocks(items):
 
         def find(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
-            finder = PassageFinder(block, similarity)
+            finder = PassageFinder(block, overlap)
             for batch in batches:
                 rows = [
                     (doc_id, item, *best)
                     for doc_id, text in zip(batch["doc_id"], batch["text"])
                     for item, best in finder.find(text).items()
                 ]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "first_word", "words"])
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "overlap", "first_word", "words"])
 
         texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         found = found.unionAll(texts.mapInPandas(find, schema))
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
     for block in _item_blocks(items):
-        docs = docs.where(_is_clean(block, similarity)("text"))
+        docs = docs.where(_is_clean(block, overlap)("text"))
     return docs
 
 
-def _is_clean(items: list[tuple[int, str]], similarity: float):
+def _is_clean(items: list[tuple[int, str]], overlap: float):
     """A function of a text column: whether a text holds none of ``items``."""
 
     @F.pandas_udf("boolean")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = PassageFinder(items, similarity)
+        finder = PassageFinder(items, overlap)
         for texts in batches:
             yield pd.Series([not (text and finder.find(text)) for text in texts], dtype="bool")
 

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from affinity.llm.decontaminate import benchmark_passages, drop_contaminated
+from affinity.llm.decontaminate import PassageFinder, benchmark_passages, drop_contaminated, shingles, weighted_overlap
 from affinity.llm.mixing import draws_of, flight, mix_sources, mixed_documents, source_targets
 from affinity.llm.quality import isotonic, score_quality
 from affinity.llm.quotes import link_quotes
@@ -251,6 +251,26 @@ def test_benchmark_passages_are_found_whole_and_edited(spark):
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_passage_search_equals_a_comparison_of_all_windows():
+    pick = random.Random(6)
+    items = [(n, words(pick.randint(5, 60), 700 + n)) for n in range(60)]
+    finder = PassageFinder(items)
+    counts = {n: Counter(shingles(text.split())) for n, text in items}
+    for _, text in items * 4:
+        own = text.split()
+        for _ in range(pick.randint(0, 3)):
+            own[pick.randrange(len(own))] = "edited"
+        own = own[pick.randint(0, 2) :]
+        text = words(30, 1).split() + own + words(20, 2).split()
+        expected = set()
+        for n, item in items:
+            size = len(item.split())  # windows have the size of their item
+            windows = (Counter(shingles(text[at : at + size])) for at in range(len(text) - size + 1))
+            if any(weighted_overlap(window, counts[n]) >= 0.8 for window in windows):
+                expected.add(n)
+        assert set(finder.find(" ".join(text))) == expected
+
+
 def test_source_targets_reshare_what_a_source_cannot_give():
     assert source_targets([10, 100, 100], [1, 2, 3]) == [30.0, 72.0, 108.0]
     assert source_targets([0, 0], [1, 2]) == [0.0, 0.0] and source_targets([], []) == []
