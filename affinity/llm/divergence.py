@@ -22,7 +22,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,37 +46,41 @@ def text_terms(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_TO_TERMS).split()
 
 
-def _count_terms(digest_bits: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def rows(groups: dict) -> pd.DataFrame:
-        return pd.DataFrame(
-            [
-                (lang, source, _signed(xxhash.xxh64_intdigest(term) >> (64 - digest_bits)), term.decode("utf-8", "replace"), held[term], n)
-                for (lang, source), (held, counts) in groups.items()
-                for term, n in counts.items()
-            ],
-            columns=["lang", "source", "digest", "term", "docs", "count"],
-        )
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(digest_bits: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def columns(groups: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (held, counts) in groups.items():
+            terms = list(counts)
+            if not terms:
+                continue
+            digests = np.frombuffer(b"".join(map(xxhash.xxh64_digest, terms)), np.uint64) >> np.uint64(_DIGEST_BITS - digest_bits)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.repeat(lang, len(terms)),
+                    pa.repeat(source, len(terms)),
+                    pa.array(digests.view(np.int64)),
+                    pa.array(terms, pa.binary()).cast(pa.string()),
+                    pa.array([held[term] for term in terms], pa.int64()),
+                    pa.array(counts.values(), pa.int64()),
+                ],
+                names=["lang", "source", "digest", "term", "docs", "count"],
+            )
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = defaultdict(lambda: (Counter(), Counter()))
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                terms = Counter(text_terms(text))
+            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
+                terms = text_terms(text)
                 held, counts = groups[lang, source]
-                held.update(terms.keys())
+                held.update(set(terms))
                 counts.update(terms)
             if sum(len(held) for held, _ in groups.values()) > _ENTRIES_AT_ONCE:
-                yield rows(groups)
+                yield from columns(groups)
                 groups.clear()
-        yield rows(groups)
+        yield from columns(groups)
 
     return run
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
 def _share(count: str, total: str) -> str:
     """SQL of ``1 + floor(10^9 * (count + 1) / total)`` in two steps that stay within longs."""
     part = f"(({count} + 1) * 100000L)"
@@ -115,7 +120,7 @@ def source_divergence(
     folder = new_work_dir(docs.sparkSession, "divergence")
     named = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     pieces = materialize(
-        named.mapInPandas(
+        named.mapInArrow(
             _count_terms(digest_bits), "lang string, source string, digest long, term string, docs long, count long"
         ),
         f"{folder}/pieces",
