@@ -125,3 +125,67 @@ REPORT_HISTORY_SQL = "\nUNION ALL\n".join(
     + ")"
     for day in (date(2026, 12, 1) - timedelta(days=back) for back in range(5))
 )
+
+MATCHED_CAMPAIGN_LIFT_SQL = with_scoring_stages(
+    """
+SELECT item_id AS pkg,
+       sum(mc) / sum(ms) AS ctr_audience,
+       sum(ms * oc / os) / sum(ms) AS ctr_matched,
+       (sum(mc) / sum(ms)) / nullif(sum(ms * oc / os) / sum(ms), 0) AS lift,
+       sum(ms) / any_value(member_shows) AS coverage,
+       sum(mr) / sum(ms) AS runs_audience, sum(orr) / sum(os) AS runs_others, sum(ms * orr / os) / sum(ms) AS runs_matched,
+       sum(ma) / sum(ms) AS apps_audience, sum(oa) / sum(os) AS apps_others, sum(ms * oa / os) / sum(ms) AS apps_matched
+FROM alike JOIN (SELECT item_id, sum(ms) AS member_shows FROM alike GROUP BY item_id) USING (item_id)
+WHERE ms > 0 AND os > 0
+GROUP BY item_id
+""",
+    extra_stages=campaign_stages().strip()
+    + """,
+seen AS (
+  SELECT e.item_id, e.event_type, e.user_id IN (SELECT user_id FROM audience_200 WHERE user_id IS NOT NULL) AS member,
+         coalesce(r.runs, 0) AS runs, coalesce(i.apps, 0) AS apps
+  FROM events e
+  LEFT JOIN (SELECT aid, count(*) AS runs FROM main.app_runs WHERE gp LIKE 'game\\_%' ESCAPE '\\' GROUP BY aid) r ON r.aid = e.user_id
+  LEFT JOIN (SELECT user_id, count(*) AS apps FROM installed GROUP BY user_id) i ON i.user_id = e.user_id
+  WHERE e.user_id IS NOT NULL AND e.event_type <> 'conversion' AND e.item_id IN (SELECT pkg FROM ad_offers)
+),
+alike AS (
+  SELECT item_id,
+         count(*) FILTER (event_type = 'show' AND member)::DOUBLE AS ms, count(*) FILTER (event_type = 'click' AND member)::DOUBLE AS mc,
+         count(*) FILTER (event_type = 'show' AND NOT member)::DOUBLE AS os, count(*) FILTER (event_type = 'click' AND NOT member)::DOUBLE AS oc,
+         coalesce(sum(runs) FILTER (event_type = 'show' AND member), 0)::DOUBLE AS mr,
+         coalesce(sum(runs) FILTER (event_type = 'show' AND NOT member), 0)::DOUBLE AS orr,
+         coalesce(sum(apps) FILTER (event_type = 'show' AND member), 0)::DOUBLE AS ma,
+         coalesce(sum(apps) FILTER (event_type = 'show' AND NOT member), 0)::DOUBLE AS oa
+  FROM seen
+  GROUP BY item_id, CASE WHEN runs = 0 THEN -1 ELSE floor(log2(runs)) END, CASE WHEN apps = 0 THEN -1 ELSE floor(log2(apps)) END
+)
+""",
+)
+
+INSTALL_DELAY_SQL = """
+WITH first AS (
+  SELECT aid, pkg, min(click_ts) AS clicked FROM ad_clicks
+  WHERE click_ts < TIMESTAMP '2026-12-01 00:00:00' AND aid IS NOT NULL AND pkg IN (SELECT pkg FROM ad_offers)
+  GROUP BY aid, pkg
+),
+followed AS (
+  SELECT f.pkg, f.clicked,
+         (SELECT min(v.conversion_ts) FROM ad_conversions v
+          WHERE v.aid = f.aid AND v.pkg = f.pkg AND v.conversion_ts >= f.clicked
+            AND v.conversion_ts < TIMESTAMP '2026-12-01 00:00:00') AS installed
+  FROM first f
+),
+spans AS (
+  SELECT pkg, installed IS NOT NULL AS done,
+         CAST(floor((epoch_us(coalesce(installed, TIMESTAMP '2026-12-01 00:00:00')) - epoch_us(clicked)) / 3600000000.0) AS INTEGER) AS hours
+  FROM followed
+),
+risk AS (
+  SELECT h.pkg, h.hours, (SELECT count(*) FROM spans s WHERE s.pkg = h.pkg AND s.hours >= h.hours) AS at_risk, h.installs
+  FROM (SELECT pkg, hours, count(*) AS installs FROM spans WHERE done GROUP BY pkg, hours) h
+)
+SELECT r.pkg, r.hours, r.at_risk, r.installs,
+       1 - (SELECT product(1 - e.installs / e.at_risk::DOUBLE) FROM risk e WHERE e.pkg = r.pkg AND e.hours <= r.hours) AS installed_share
+FROM risk r
+"""
