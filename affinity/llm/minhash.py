@@ -14,7 +14,7 @@ a document's sketch keeps the ``SKETCH_SIZE`` smallest hashes of its set.
    What a large group has besides is found by an exact search: with shingles
    ordered from rare to frequent, linked sets share one of their first few, and
    its place bounds their overlap. Only classes that are not yet connected and
-   whose bound reaches the limit are compared.
+   whose bound reaches the limit are compared, first with the closest one.
 
 A linked pair of which step 2 sees nothing would have to differ in every one
 of at least 25 retained hashes that occur in short lists; at 85 % overlap the
@@ -178,9 +178,12 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int, sketch_size: int)
     return pairs.join(left, "a").join(right, "b").where(_linked(percent, sketch_size)).select("a", "b")
 
 
-def exact_candidates(sets: DataFrame, percent: int) -> DataFrame:
+def exact_candidates(sets: DataFrame, percent: int, closest_only: bool = False) -> DataFrame:
     """Pairs ``a, b`` of unconnected classes among which are all that overlap enough.
 
+    With ``closest_only``, each class is paired with one class of a list only:
+    that of its largest connected part with the fewest rare shingles.
+
     ``sets`` has ``node, root, size, shingles``; classes of equal ``root`` are
     connected already. With every set ordered from rare to frequent shingles,
     the first shingle two sets share bounds their overlap by what follows it
@@ -218,7 +221,10 @@ def exact_candidates(sets: DataFrame, percent: int) -> DataFrame:
             F.explode(F.sequence(band(F.col("least_size")), band(F.col("most_size")))).alias("band"),
         )
     )
-    found = rows.select("value", F.col("node").alias("b"), "root", "size", "reach", band(F.col("size")).alias("band"))
+    found = rows.select("value", band(F.col("size")).alias("band"), "reach", F.col("node").alias("b"), "root", "size", "main")
+    if closest_only:
+        closest = F.max(F.struct("reach", "b", "root", "size")).alias("closest")
+        found = found.where("root = main").groupBy("value", "band").agg(closest).select("value", "band", "closest.*")
     needed = (F.col("size_a") + F.col("size")) * percent
     pairs = asking.join(found, ["value", "band"]).where(
         (F.col("root_a") != F.col("root")) & (F.least("reach_a", "reach") * (100 + percent) >= needed)
@@ -310,6 +316,10 @@ def _links(texts: DataFrame, classes: DataFrame, folder: str, shingle_words: int
     links = materialize(_checked(pairs, sets, percent, sketch_size), f"{folder}/links")
     if crowded.isEmpty():
         return links
-    rooted = materialize(_with_roots(crowded.select("node"), links), f"{folder}/crowded-roots")
-    more = materialize(exact_candidates(sets.join(rooted, "node"), percent), f"{folder}/more-pairs")
-    return links.unionByName(_checked(more, sets, percent, sketch_size))
+    # Most classes that miss the central one are close to another: one such link spares them the search through all.
+    for step in ("closest", "all"):
+        rooted = materialize(_with_roots(crowded.select("node"), links), f"{folder}/roots-{step}")
+        more = exact_candidates(sets.join(rooted, "node"), percent, closest_only=step == "closest")
+        more = materialize(more, f"{folder}/pairs-{step}")
+        links = links.unionByName(materialize(_checked(more, sets, percent, sketch_size), f"{folder}/links-{step}"))
+    return links
