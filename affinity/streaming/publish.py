@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from affinity.sources.versions import latest_version, publish_version, versions_path
+from affinity.sources.versions import latest_commit, latest_version, publish_version, versions_path
 
 
 def start_publishing(
@@ -84,9 +84,17 @@ def start_changelog(
     return writer.start()
 
 
+def committed_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all committed versions, with their ``version``."""
+    newest = latest_commit(spark, root)
+    if newest is None:
+        raise FileNotFoundError(f"no version is committed below {root}")
+    return spark.read.parquet(versions_path(root)).where(F.col("version") <= newest.version)
+
+
 def current_changelog(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the newest version that holds it."""
-    versions = spark.read.parquet(versions_path(root))
+    """Each key's row from the newest committed version that holds it."""
+    versions = committed_versions(spark, root)
     values = [c for c in versions.columns if c not in (*keys, "version")]
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
