@@ -57,15 +57,17 @@ def item_event_counts(events: DataFrame) -> DataFrame:
     return events.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(*_typed_counts())
 
 
-def user_item_counts(events: DataFrame) -> DataFrame:
+def user_item_counts(events: DataFrame, null_user: bool = False) -> DataFrame:
     """``user_id, item_id, shows, clicks, conversions`` for non-null users and apps.
 
+    With ``null_user``, events without a user are counted too, as those of one null user.
+
     Pre-aggregating per user and app before any join with an audience means
     a user with millions of events (a placeholder device) reaches that join
     as one row per app it saw, not as millions of rows.
     """
     return (
-        events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+        events.where(F.col("item_id").isNotNull() & (F.lit(null_user) | F.col("user_id").isNotNull()))
         .groupBy("user_id", "item_id")
         .agg(*_typed_counts())
     )

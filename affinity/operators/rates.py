@@ -53,19 +53,21 @@ def offer_rates(offers: DataFrame, rates: DataFrame) -> DataFrame:
     return offers.join(rates, offers["pkg"] == rates["item_id"]).select("pkg", *other)
 
 
-def population_counts(cells: DataFrame, tiers: DataFrame, bounds: Sequence[int]) -> DataFrame:
+def population_counts(cells: DataFrame, tiers: DataFrame, bounds: Sequence[int], everyone: bool = False) -> DataFrame:
     """``population, item_id, shows, clicks, conversions`` per audience tier.
 
     ``cells`` are per-user counts (:func:`affinity.operators.events.user_item_counts`)
     and ``tiers`` has one row ``user_id, tier`` per targeted user. A user of
     tier t belongs to every population K >= t, so each cell is emitted once
-    per qualifying tier and summed: one pass serves every tier.
+    per qualifying tier and summed: one pass serves every tier. With
+    ``everyone``, the same pass also counts all cells as population ``'all'``.
     """
-    populations = F.filter(F.array(*[F.lit(int(k)) for k in bounds]), lambda k: k >= F.col("tier"))
+    held = F.filter(F.array(*[F.lit(int(k)) for k in bounds]), lambda k: k >= F.col("tier")).cast("array<string>")
+    populations = F.concat(F.array(F.lit("all")), held) if everyone else held
     counts = list(COUNT_COLUMNS.values())
     return (
-        cells.join(tiers.where(F.col("user_id").isNotNull()), "user_id")
-        .select(F.explode(populations).alias("tier_bound"), "item_id", *counts)
-        .groupBy(F.col("tier_bound").cast("string").alias("population"), "item_id")
+        cells.join(tiers.where(F.col("user_id").isNotNull()), "user_id", "left" if everyone else "inner")
+        .select(F.explode(populations).alias("population"), "item_id", *counts)
+        .groupBy("population", "item_id")
         .agg(*[F.sum(c).alias(c) for c in counts])
     )

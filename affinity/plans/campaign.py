@@ -125,23 +125,14 @@ class CampaignPlan:
         """``item_id`` and count columns over all traffic."""
         return E.item_event_counts(self.events(types))
 
-    def tier_counts(self, types: Sequence[str] = EVENT_TYPES, bounds: Sequence[int] | None = None) -> DataFrame:
-        """``population, item_id`` and count columns per audience tier."""
-        cells = E.user_item_counts(self.events(types))
-        return RT.population_counts(cells, self.audience_tiers, bounds or self.tiers)
-
     def population_counts(self, populations: Sequence[str], types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-        """Count columns per population (``'all'`` or a tier bound) and app."""
-        parts = []
-        if "all" in populations:
-            parts.append(self.all_counts(types).select(F.lit("all").alias("population"), "*"))
+        """Count columns per population (``'all'`` or a tier bound) and app, from one pass over the events."""
+        everyone = "all" in populations
         tiers = [int(p) for p in populations if p != "all"]
-        if tiers:
-            parts.append(self.tier_counts(types, tiers))
-        counts = parts[0]
-        for part in parts[1:]:
-            counts = counts.unionByName(part)
-        return counts
+        if not tiers:
+            return self.all_counts(types).select(F.lit("all").alias("population"), "*")
+        cells = E.user_item_counts(self.events(types), null_user=everyone)
+        return RT.population_counts(cells, self.audience_tiers, tiers, everyone)
 
     def item_rates(self, metric: str, population: str | int = "all") -> DataFrame:
         """``item_id, rate`` of one metric within one population."""

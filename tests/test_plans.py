@@ -59,6 +59,13 @@ def test_usage_log_is_shuffled_by_user_once(spark, sf0001, capsys):
     assert len(shuffles) == 2, shuffles
 
 
+@pytest.mark.parametrize("query", [C.tier_report_query, C.campaign_lift_query])
+def test_rates_of_all_populations_read_each_event_log_once(spark, sf0001, capsys, query):
+    text = plan_text(query(spark, sf0001), capsys)
+    for log in ("ad_shows", "ad_clicks", "ad_conversions"):
+        assert sum("Location:" in line and log in line for line in text.splitlines()) == 1, log
+
+
 def test_event_window_reaches_the_scan(spark, sf0001, capsys):
     text = plan_text(C.offer_ctr_query(spark, sf0001), capsys)
     assert "GreaterThanOrEqual(show_ts" in text and "LessThan(show_ts" in text
