@@ -154,6 +154,16 @@ def item_popularity(entries: DataFrame, game: DataFrame, popularity_max_events:
     return kept.unionByName(anonymous).groupBy("item_id").agg(F.count(F.lit(1)).alias("popularity"))
 
 
+def counted_popularity(game: DataFrame, popularity_max_events: int = POPULARITY_MAX_EVENTS) -> DataFrame:
+    """:func:`item_popularity` straight from the game rows, where no baskets are needed.
+
+    Heavy users are a small part of all users, so Spark can mostly broadcast
+    them; the rows then stay where they are and only counts are shuffled.
+    """
+    heavy = heavy_users(user_activity(game), popularity_max_events).select("user_id")
+    return game.join(heavy, "user_id", "left_anti").groupBy("item_id").agg(F.count(F.lit(1)).alias("popularity"))
+
+
 def user_baskets(entries: DataFrame, min_events: int = MIN_PAIRING_EVENTS, max_events: int = MAX_PAIRING_EVENTS) -> DataFrame:
     """``user_id, basket, m``: each eligible user's whole entries sorted by item, then time.
 

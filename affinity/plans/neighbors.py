@@ -182,7 +182,7 @@ def eligible_usage_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_popularity_query(spark: SparkSession, folder: str) -> DataFrame:
     """Popularity of each game app."""
-    return _plan(spark, folder).popularity
+    return U.counted_popularity(_plan(spark, folder).game)
 
 
 def user_baskets_query(spark: SparkSession, folder: str) -> DataFrame:
