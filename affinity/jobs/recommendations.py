@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from affinity.operators.events import merged_installs
 from affinity.operators.suggestions import SUGGESTED_ITEMS, recommend
 from affinity.params import REPORT_DATE
-from affinity.plans.neighbors import NeighborPlan
+from affinity.plans.neighbors import compact_neighbors
 from affinity.sources import bind_installs, materialize, new_work_dir, read_table, read_usage, write_folder
 
 USAGE = "usage: recommendations <tables-folder> <output-path> [report-date]"
@@ -25,7 +25,7 @@ def run(spark: SparkSession, folder: str, output_path: str, as_of: str = REPORT_
     work = new_work_dir(spark, "recommendations")
     installs = bind_installs(read_table(spark, folder, "app_installs"))
     owned = materialize(merged_installs(installs, as_of), f"{work}/owned")
-    ranking = NeighborPlan(read_usage(spark, folder)).neighbors(top_k=SUGGESTED_ITEMS)
+    ranking = compact_neighbors(read_usage(spark, folder), top_k=SUGGESTED_ITEMS)
     write_folder(recommend(owned, materialize(ranking, f"{work}/neighbors")), output_path)
     return spark.read.parquet(output_path)
 
