@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.plans.campaign import CampaignPlan
-from affinity.plans.neighbors import NeighborPlan
+from affinity.plans.neighbors import compact_neighbors
 from affinity.sources import bind_usage, is_published_at, publish_folder, table_path, usage_before, write_folder
 
 
@@ -44,7 +44,7 @@ def run(
     runs = spark.read.format(usage_format).load(usage_path or table_path(folder, "app_runs"))
     for date in dates:
         ranking = f"{output}/neighbors/{date}"
-        write_folder(NeighborPlan(bind_usage(usage_before(runs, date))).neighbors(), ranking, neighbors_format)
+        write_folder(compact_neighbors(bind_usage(usage_before(runs, date))), ranking, neighbors_format)
         neighbors = spark.read.format(neighbors_format).load(ranking)
         report = CampaignPlan(spark, folder, as_of=date, neighbors=neighbors).report()
         write_folder(report, f"{output}/history/report_date={date}")
