@@ -93,9 +93,9 @@ def chunk_text(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _stretches(text: str | None, passage_words: int) -> tuple[np.ndarray, list[bytes]]:
-    """``start, end, before, after`` of each stretch of a text, and the stretches' digests.
+    """``start, size, before, words`` of each stretch of a text, and the stretches' digests.
 
-    Offsets are in bytes; ``before`` and ``after`` count the words of the text up to its ends.
+    ``start`` and ``size`` are in bytes; ``before`` counts the words of the text up to its start.
     """
     starts, ends, words = chunk_text(text)
     data = (text or "").encode("utf-8", "replace")
@@ -107,11 +107,15 @@ def _stretches(text: str | None, passage_words: int) -> tuple[np.ndarray, list[b
     both = np.concatenate([opened[:, opened[1] < len(after)], closed[:, after >= passage_words]], axis=1)
     first, last = np.unique(both, axis=1)
     digests = [xxhash.xxh3_128_digest(chunks[16 * a : 16 * b + 16]) for a, b in zip(first.tolist(), last.tolist())]
-    return np.stack([starts[first], ends[last], before[first], after[last]]).astype(np.int32), digests
+    return np.stack([starts[first], ends[last] - starts[first], before[first], after[last] - before[first]]).astype(np.int32), digests
 
 
 def stretch_rows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """One row per stretch: ``doc_id, id_key, text_key, start, end, before, after, digest_a, digest_b``."""
+    """One row per stretch: ``doc_id, text_key, start, size, before, words, digest_a, digest_b``.
+
+    There are many times more stretches than documents, and all are shuffled, so
+    a row holds nothing that follows from the rest.
+    """
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -125,16 +129,17 @@ def stretch_rows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFra
                     places.append(place)
                 which = pa.array(np.concatenate(rows))
                 pairs = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                names = ["doc_id", "id_key", "text_key"]
+                names = ["doc_id", "text_key"]
                 columns = [batch.column(name).take(which) for name in names]
                 columns += [pa.array(values) for values in (*np.concatenate(places, axis=1), pairs[:, 0], pairs[:, 1])]
                 yield pa.RecordBatch.from_arrays(
-                    columns, names=[*names, "start", "end", "before", "after", "digest_a", "digest_b"]
+                    columns, names=[*names, "start", "size", "before", "words", "digest_a", "digest_b"]
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *document_keys(), "text").mapInArrow(
+    _, text_key = document_keys()
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key, "text").mapInArrow(
         stretches,
-        "doc_id long, id_key long, text_key long, start int, end int, before int, after int, digest_a long, digest_b long",
+        "doc_id long, text_key long, start int, size int, before int, words int, digest_a long, digest_b long",
     )
 
 
@@ -151,14 +156,20 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     folder = new_work_dir(docs.sparkSession, "substrings")
     stretches = materialize(stretch_rows(docs, passage_words), f"{folder}/stretches")
     digest = ["digest_a", "digest_b"]
-    # Most stretches occur once; only the others carry their places further.
-    often = stretches.groupBy(*digest).agg(F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
-    repeated = materialize(stretches.join(often, digest), f"{folder}/repeated")
+    # Most stretches occur once; only the others carry their places further. Half a digest
+    # tells nearly all of them apart, and one let through by chance is its own first place.
+    often = stretches.groupBy("digest_a").agg(F.count(F.lit(1)).alias("places")).where("places > 1").drop("places")
+    repeated = materialize(stretches.join(often, "digest_a"), f"{folder}/repeated").withColumn(
+        "id_key", F.coalesce("doc_id", F.lit(0))
+    )
     place = F.struct("id_key", "text_key", "start", "doc_id")
     # Written, so that adaptive execution can split a frequent stretch's rows in the join.
     firsts = materialize(repeated.groupBy(*digest).agg(F.min(place).alias("first")), f"{folder}/firsts")
     later = repeated.join(firsts, digest).where(
         "(id_key, text_key, start) <> (first.id_key, first.text_key, first.start)"
+    ).select(
+        "doc_id", "id_key", "text_key", "start", (F.col("start") + F.col("size")).alias("end"),
+        "before", (F.col("before") + F.col("words")).alias("after"), F.col("first.doc_id").alias("first_doc_id"),
     )
     document = Window.partitionBy("id_key", "text_key").orderBy("start", "end")
     reached = F.max("end").over(document.rowsBetween(Window.unboundedPreceding, -1))
@@ -169,7 +180,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
         .groupBy("id_key", "text_key", "passage")
         .agg(
             F.min("doc_id").alias("doc_id"),
-            F.min_by("first.doc_id", "start").alias("first_doc_id"),
+            F.min_by("first_doc_id", "start").alias("first_doc_id"),
             F.min("start").alias("start"),
             (F.max("end") - F.min("start")).alias("size"),
             (F.max("after") - F.min("before")).cast("long").alias("words"),

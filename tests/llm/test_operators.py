@@ -429,3 +429,15 @@ def test_long_threads_find_their_opening(spark):
     messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     found = {r.turn: (r.thread, r.depth) for r in link_quotes(messages).collect()}
     assert found == {n: (n - n % 40, n % 40) for n in range(100)}
+
+
+def test_shuffled_stretches_hold_nothing_that_follows_from_the_rest(spark):
+    from affinity.llm.substrings import repeated_passages, stretch_rows
+
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, passage), (0, passage), (7, f"before it {passage}")], "doc_id long, text string")
+    assert stretch_rows(docs).columns == ["doc_id", "text_key", "start", "size", "before", "words", "digest_a", "digest_b"]
+    found = {row.doc_id: row for row in repeated_passages(docs).collect()}
+    # A document without an id and one with id 0 stay two documents; one of them holds the passage first.
+    assert len(found) == 2 and 7 in found
+    assert all(row.words >= 40 and row.id_key == (row.doc_id or 0) for row in found.values())
