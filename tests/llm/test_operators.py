@@ -18,7 +18,7 @@ from affinity.llm.quality import isotonic, score_quality
 from affinity.llm.quotes import link_quotes
 from affinity.llm.rules import apply_quality_rules
 from affinity.llm.simhash import BKTree, drop_near_duplicates, fingerprint_links, near_duplicates, text_fingerprint
-from affinity.llm.substrings import drop_repeated_passages, repeated_passages
+from affinity.llm.substrings import drop_repeated_passages, repeated_passages, stretch_rows
 from affinity.llm.tokens import PieceCounter, count_tokens
 from affinity.llm.toxicity import Lexicon, TermMatcher, context_score, drop_toxic, fit_toxicity, learn_lexicon, score_toxicity
 from affinity.llm.warc import read_archive, resolve_revisits, write_archive
@@ -432,8 +432,6 @@ def test_long_threads_find_their_opening(spark):
 
 
 def test_shuffled_stretches_hold_nothing_that_follows_from_the_rest(spark):
-    from affinity.llm.substrings import repeated_passages, stretch_rows
-
     passage = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(None, passage), (0, passage), (7, f"before it {passage}")], "doc_id long, text string")
     assert stretch_rows(docs).columns == ["doc_id", "text_key", "start", "size", "before", "words", "digest_a", "digest_b"]
