@@ -1,34 +1,36 @@
 """Activity, popularity and neighbours kept current as usage rows arrive.
 
-The usage log is read as a file stream of game rows. Each result is derived
-from a streaming aggregate held in the checkpointed state store, so a
-restarted stream resumes without counting a row twice:
-
-* activity: game rows per user;
-* popularity: game rows per (user, app), from which each batch derives the
-  users above the popularity threshold, so a user crossing it removes their
-  earlier rows from the counts as well;
-* neighbours: the multiset of game rows as (user, app, time) with a copy
-  count, from which each batch re-ranks with the batch plan, so a user
-  crossing an eligibility bound changes their earlier contributions.
+The usage log is read as a file stream of game rows. A restarted stream
+resumes from its checkpoint without counting a row twice:
+
+* activity: game rows per user, a streaming aggregate in the state store;
+* popularity: game rows per (user, app), likewise, from which each batch
+  derives the users above the popularity threshold, so a user crossing it
+  removes their earlier rows from the counts as well;
+* neighbours: every batch's game rows as (user, app, time) with a copy count,
+  stored as files under the batch's number, so a batch that runs again
+  replaces its own rows. Each batch re-ranks all stored rows with the batch
+  plan, so a user crossing an eligibility bound changes their earlier
+  contributions.
 
 Activity is published as a changelog (update mode: a trigger writes only the
-users whose count changed). Popularity and neighbours need the whole state to
-apply the thresholds, so each micro-batch republishes them as a new version
-(complete output mode): exact, at the price of recomputing them from the
-aggregated state on every trigger.
+users whose count changed). Popularity and neighbours need all rows to apply
+the thresholds, so each micro-batch republishes them as a new version: exact,
+at the price of recomputing them on every trigger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from affinity.operators import usage as U
 from affinity.params import GAME_CATEGORY_PREFIX, POPULARITY_MAX_EVENTS
-from affinity.plans.neighbors import NeighborPlan, ScoringParams
+from affinity.plans.neighbors import ScoringParams, compact_neighbors
 from affinity.sources import bind_usage, new_work_dir, stream_table
-from affinity.streaming.publish import current_changelog, run_once, start_changelog
+from affinity.sources.versions import latest_version, publish_version
+from affinity.streaming.publish import committed_versions, current_changelog, run_once, start_changelog
 
 
 def game_stream(
@@ -61,7 +63,7 @@ def popularity_from_cells(cells: DataFrame, max_events: int = POPULARITY_MAX_EVE
 
 
 def rows_state(game: DataFrame) -> DataFrame:
-    """Streaming ``user_id, item_id, usage_time, copies``: the game-row multiset."""
+    """``user_id, item_id, usage_time, copies``: the multiset of game rows, of a stream or of one batch."""
     return game.groupBy("user_id", "item_id", "usage_time").agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -76,7 +78,7 @@ def neighbors_from_rows(
         F.lit(params.category_prefix).alias("category"),
         F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
     ).drop("copy")
-    return NeighborPlan(usage, params).neighbors(top_k)
+    return compact_neighbors(usage, top_k, params)
 
 
 def _run(spark: SparkSession, state: DataFrame, build, purpose: str) -> DataFrame:
@@ -101,6 +103,32 @@ def streaming_item_popularity_query(spark: SparkSession, folder: str) -> DataFra
     return _run(spark, popularity_state(game_stream(spark, folder)), popularity_from_cells, "stream-popularity")
 
 
+def start_neighbors(
+    game: DataFrame, root: str, once: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start the stream that keeps ranked neighbours of all ``game`` rows so far below the folder ``root``.
+
+    ``root`` keeps the arrived rows, the published neighbours and the stream's
+    checkpoint; starting again with the same folder resumes. With ``once`` the
+    stream handles what has arrived and stops.
+    """
+    spark, arrivals = game.sparkSession, f"{root}/arrivals"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_version(rows_state(batch), arrivals, batch_id)
+        # Read by the caller's session: a stream's own one plans without adapting to the sizes it meets.
+        publish_version(neighbors_from_rows(committed_versions(spark, arrivals)), f"{root}/published", batch_id)
+
+    writer = game.writeStream.foreachBatch(publish).option("checkpointLocation", f"{root}/checkpoint")
+    if once:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def streaming_item_neighbors_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ranked neighbours after streaming every usage row."""
-    return _run(spark, rows_state(game_stream(spark, folder)), neighbors_from_rows, "stream-neighbors")
+    root = new_work_dir(spark, "stream-neighbors")
+    start_neighbors(game_stream(spark, folder), root).awaitTermination()
+    return latest_version(spark, f"{root}/published")

@@ -3,6 +3,7 @@ restart resumes from the checkpoint without counting anything twice."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from affinity.plans import campaign as C
@@ -75,6 +76,25 @@ def test_usage_streams_end_at_the_batch_results(spark, sf0001):
         assert_same_rows(latest_version(spark, f"{work}/published").toPandas(), batch(spark, sf0001).toPandas())
 
 
+def test_neighbors_resume_and_replace_a_batch_that_runs_again(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="stream-work-", dir="/tmp")
+    split_table(spark, sf0001, "app_runs", folder, first=1)
+    SU.start_neighbors(SU.game_stream(spark, folder), work).awaitTermination()
+    for chunk in parts(spark, sf0001, "app_runs")[1:]:
+        chunk.coalesce(1).write.mode("append").parquet(f"{folder}/app_runs.parquet")
+    expected = N.item_neighbors_query(spark, sf0001).toPandas()
+    for _ in range(2):
+        query = SU.start_neighbors(SU.game_stream(spark, folder), work)
+        query.awaitTermination()
+        # The rows lie in files, not in the memory of a state store.
+        assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+        assert_same_rows(latest_version(spark, f"{work}/published").toPandas(), expected)
+        # As after a stop just before the second batch was marked as done.
+        for record in ("1", ".1.crc"):
+            os.remove(f"{work}/checkpoint/commits/{record}")
+
+
 def test_popularity_drops_a_user_who_crosses_the_threshold(spark):
     cells = spark.createDataFrame(
         [("u1", "A", 30), ("u1", "B", 21), ("u2", "A", 5), (None, "B", 60)],
